@@ -18,15 +18,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = None
 
 
-def _bucketed_counts(df: DataFrame, value: Column, n_buckets: int) -> DataFrame:
+def bucket_count(spark) -> int:
+    """Value buckets per ranking: four per shuffle partition, so bucket size follows the data."""
+    return max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _bucketed_counts(df: DataFrame, value: Column, n_buckets: int | None) -> DataFrame:
     """Distinct non-null values ``_v`` with tie counts ``_c``, bucket ``_b`` and positions.
 
     ``_start`` is the 0-based position of the value's first row in ascending order and ``_n``
     the number of non-null rows.
     """
+    n_buckets = n_buckets or bucket_count(df.sparkSession)
     vals = (df.select(value.alias("_v")).where(F.col("_v").isNotNull())
             .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
     probs = [i / n_buckets for i in range(1, n_buckets)]
@@ -47,7 +53,7 @@ def _bucketed_counts(df: DataFrame, value: Column, n_buckets: int) -> DataFrame:
             .drop("_off"))
 
 
-def value_ranks(df: DataFrame, value: Column | str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def value_ranks(df: DataFrame, value: Column | str, n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Distinct values ``_v`` with their average-tie rank ``_rank`` (1-based) and count ``_n``."""
     value = F.col(value) if isinstance(value, str) else value
     counts = _bucketed_counts(df, value, n_buckets)
@@ -59,7 +65,7 @@ def value_ranks(df: DataFrame, value: Column | str, n_buckets: int = DEFAULT_BUC
 
 
 def with_average_percent_rank(df: DataFrame, value_col: str, out_col: str,
-                              n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                              n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``out_col`` = ascending rank of ``value_col`` (ties averaged) / non-null count.
 
     Null values get a null percentile.
@@ -70,7 +76,7 @@ def with_average_percent_rank(df: DataFrame, value_col: str, out_col: str,
 
 
 def exact_quantile(df: DataFrame, value: Column | str, q: float,
-                   n_buckets: int = DEFAULT_BUCKETS, alias: str = "quantile") -> DataFrame:
+                   n_buckets: int | None = DEFAULT_BUCKETS, alias: str = "quantile") -> DataFrame:
     """One row: the ``q`` quantile of the non-null values, interpolated linearly between the
     order statistics around position ``q * (N - 1)`` (the mean of the two middle values for the
     median of an even count). Null when there are no values.

@@ -20,6 +20,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -42,3 +43,19 @@ def shared_dir(spark: SparkSession) -> str | None:
         return value
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     return jdir.get() if jdir.isDefined() else None
+
+
+def materialize(df):
+    """Cut a long lineage before a plan is reused by several actions.
+
+    Uses a reliable checkpoint in the shared ``spark.checkpoint.dir`` when the cluster names
+    one (it survives the loss of an executor); otherwise returns the plan unchanged, to be
+    recomputed deterministically by each action.
+    """
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    if not folder:
+        return df
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
