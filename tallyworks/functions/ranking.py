@@ -26,31 +26,52 @@ def bucket_count(spark) -> int:
     return max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _bucketed_counts(df: DataFrame, value: Column, n_buckets: int | None) -> DataFrame:
+def _bucketed_counts(df: DataFrame, value: Column, n_buckets: int | None,
+                     sums: dict[str, Column] | None = None) -> DataFrame:
     """Distinct non-null values ``_v`` with tie counts ``_c``, bucket ``_b`` and positions.
 
     ``_start`` is the 0-based position of the value's first row in ascending order and ``_n``
-    the number of non-null rows.
+    the number of non-null rows. For each entry of ``sums`` the value's own total is kept
+    under that name, the total over all smaller values under ``<name>_before`` and the grand
+    total under ``<name>_total``.
     """
+    sums = sums or {}
     n_buckets = n_buckets or bucket_count(df.sparkSession)
-    vals = (df.select(value.alias("_v")).where(F.col("_v").isNotNull())
-            .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
+    vals = (df.select(value.alias("_v"), *[c.alias(k) for k, c in sums.items()])
+            .where(F.col("_v").isNotNull())
+            .groupBy("_v").agg(F.count(F.lit(1)).alias("_c"), *[F.sum(k).alias(k) for k in sums]))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     edges = vals.agg(F.percentile_approx("_v", probs, 1000).alias("_edges"))
     vals = (vals.crossJoin(F.broadcast(edges))
             .withColumn("_b", F.size(F.filter("_edges", lambda e: e <= F.col("_v"))))
             .drop("_edges"))
-    totals = vals.groupBy("_b").agg(F.sum("_c").alias("_bc"))
+    names = ["_c", *sums]
+    totals = vals.groupBy("_b").agg(*[F.sum(k).alias(f"{k}_bt") for k in names])
     # One row per bucket: a tiny single-partition window.
-    offsets = (totals
-               .withColumn("_off", F.coalesce(F.sum("_bc").over(
-                   Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("_n", F.sum("_bc").over(Window.partitionBy()))
-               .drop("_bc"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals
+    for k in names:
+        offsets = (offsets
+                   .withColumn(f"{k}_off", F.coalesce(F.sum(f"{k}_bt").over(before), F.lit(0)))
+                   .withColumn(f"{k}_total", F.sum(f"{k}_bt").over(Window.partitionBy())))
+    offsets = offsets.drop(*[f"{k}_bt" for k in names]).withColumnRenamed("_c_total", "_n")
     within = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    return (vals.join(F.broadcast(offsets), "_b")
-            .withColumn("_start", F.col("_off") + F.coalesce(F.sum("_c").over(within), F.lit(0)))
-            .drop("_off"))
+    out = vals.join(F.broadcast(offsets), "_b").withColumn(
+        "_start", F.col("_c_off") + F.coalesce(F.sum("_c").over(within), F.lit(0)))
+    for k in sums:
+        out = out.withColumn(f"{k}_before", F.col(f"{k}_off") + F.coalesce(F.sum(k).over(within), F.lit(0)))
+    return out.drop(*[f"{k}_off" for k in names])
+
+
+def cumulative_by_value(df: DataFrame, value: Column | str, sums: dict[str, Column],
+                        descending: bool = False, n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
+    """Per distinct value ``value``: its row count ``_c``, each sum, and exclusive running sums
+    ``<name>_before`` over the values that come earlier (larger ones when ``descending``),
+    plus ``<name>_total`` and ``_n``."""
+    value = F.col(value) if isinstance(value, str) else value
+    key = -value if descending else value
+    out = _bucketed_counts(df, key, n_buckets, sums)
+    return out.withColumn("value", -F.col("_v") if descending else F.col("_v"))
 
 
 def value_ranks(df: DataFrame, value: Column | str, n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
