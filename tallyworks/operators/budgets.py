@@ -25,7 +25,11 @@ def budget_variance(expenses: DataFrame, budgets: DataFrame, tol: float = TOLERA
 
     Spend with no budget row is not returned (it still counts in total expense elsewhere).
     """
-    actual = monthly_spend(expenses)
+    return budget_variance_from_actuals(monthly_spend(expenses), budgets, tol)
+
+
+def budget_variance_from_actuals(actual: DataFrame, budgets: DataFrame, tol: float = TOLERANCE) -> DataFrame:
+    """Budget variance given monthly actuals ``(department, month, actual_expense)``."""
     df = (budgets.join(actual, ["department", "month"], "left")
           .withColumn("actual_expense", money(F.coalesce("actual_expense", F.lit(0))))
           .withColumn("variance_amount", money(F.col("actual_expense") - F.col("budget_amount"))))

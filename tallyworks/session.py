@@ -22,6 +22,10 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
+    # Streaming aggregation state (one entry per invoice for payment reconciliation) lives in
+    # RocksDB on local disk, checkpointed to the shared folder, instead of the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
