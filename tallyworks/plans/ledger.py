@@ -223,3 +223,13 @@ def warehouse_kpis(spark: SparkSession, ledger_dir: str) -> DataFrame:
     raw = _raw(spark, ledger_dir, ["invoices", "payments", "adjustments", "expenses", "budgets"])
     rec = wh.warehouse_reconciliation(raw["invoices"], raw["payments"], raw["adjustments"])
     return wh.warehouse_kpis(raw["invoices"], raw["payments"], rec, raw["expenses"], raw["budgets"])
+
+
+# --- defect injection ----------------------------------------------------------------------------
+
+def ledger_defect_injection(spark: SparkSession, ledger_dir: str, seed: int = 42) -> DataFrame:
+    """Damage a copy of the ledger at the default rates and report how many rows each defect
+    kind touched; the raw tables are only read."""
+    from tallyworks.operators.defects import defect_summary, inject_defects
+    raw = _raw(spark, ledger_dir, ["customers", "invoices", "payments", "expenses"])
+    return defect_summary(inject_defects(raw, seed=seed))
