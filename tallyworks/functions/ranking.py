@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.session import materialize, shared_dir
+
 DEFAULT_BUCKETS = None
 
 
@@ -42,9 +44,11 @@ def _bucketed_counts(df: DataFrame, value: Column, n_buckets: int | None,
             .groupBy("_v").agg(F.count(F.lit(1)).alias("_c"), *[F.sum(k).alias(k) for k in sums]))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     edges = vals.agg(F.percentile_approx("_v", probs, 1000).alias("_edges"))
-    vals = (vals.crossJoin(F.broadcast(edges))
-            .withColumn("_b", F.size(F.filter("_edges", lambda e: e <= F.col("_v"))))
-            .drop("_edges"))
+    # A quantile sketch can depend on the order rows arrive in, so the bucket of every value is
+    # written once; totals and ranks below then agree on it even if a stage is recomputed.
+    vals = materialize(vals.crossJoin(F.broadcast(edges))
+                       .withColumn("_b", F.size(F.filter("_edges", lambda e: e <= F.col("_v"))))
+                       .drop("_edges"))
     names = ["_c", *sums]
     totals = vals.groupBy("_b").agg(*[F.sum(k).alias(f"{k}_bt") for k in names])
     # One row per bucket: a tiny single-partition window.
@@ -127,12 +131,18 @@ def with_global_position(df: DataFrame, order_cols: list[Column], out_col: str,
     a small prefix sum, so no task holds more than its range.
     """
     spark = df.sparkSession
+    if not shared_dir(spark):
+        # Without a shared folder the numbering cannot be pinned down for reuse; fall back to
+        # one ordered window, which is exact but runs in a single task.
+        return df.withColumn(out_col, F.row_number().over(Window.orderBy(*order_cols)).cast("long"))
     if n_parts is None:
         n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_row", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    # Range bounds come from a sample whose rows can arrive in any order after a shuffle, so the
+    # numbering is written once and both uses below read the same rows.
+    ranged = materialize(ranged.withColumn("_row", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_size").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_size")
