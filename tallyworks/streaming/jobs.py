@@ -54,7 +54,8 @@ def _reconcile_columns(df: DataFrame) -> DataFrame:
             .withColumn("paid_late", F.coalesce(F.col("last_payment_date") > F.col("due_date"), F.lit(False))))
 
 
-def payment_stream_reconciliation(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
+def payment_stream_reconciliation(spark: SparkSession, ledger_dir: str, out: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Reconciliation kept current from the payment stream; unapplied payments appended apart."""
     base = _paths(spark, ledger_dir, "stream_payments", out)
     raw = read_raw_tables(spark, ledger_dir, ("customers", "invoices", "adjustments"))
@@ -71,7 +72,7 @@ def payment_stream_reconciliation(spark: SparkSession, ledger_dir: str, out: str
         table.write_version(-1, _reconcile_columns(start))
 
     ids = invoices.select("invoice_id", F.lit(True).alias("_trusted"))
-    tagged = ledger_stream(spark, ledger_dir, "payments").join(ids, "invoice_id", "left")
+    tagged = ledger_stream(spark, ledger_dir, "payments", max_files_per_trigger).join(ids, "invoice_id", "left")
     applied = (tagged.where(F.col("_trusted").isNotNull()).groupBy("invoice_id")
                .agg(money(F.sum("payment_amount")).alias("_paid"), F.count(F.lit(1)).alias("_count"),
                     F.min("payment_date").alias("_first"), F.max("payment_date").alias("_last")))
@@ -116,7 +117,8 @@ def _committed_batches(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def invoice_stream_curation(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
+def invoice_stream_curation(spark: SparkSession, ledger_dir: str, out: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """First copies merged by invoice id as invoices arrive; later copies appended as evidence."""
     base = _paths(spark, ledger_dir, "stream_invoices", out)
     customers = materialize(read_raw_tables(spark, ledger_dir, ("customers",))["customers"])
@@ -142,7 +144,7 @@ def invoice_stream_curation(spark: SparkSession, ledger_dir: str, out: str | Non
         kept = None if current is None else current.join(affected, "invoice_id", "left_anti")
         firsts.write_version(batch_id, new_first if kept is None else kept.unionByName(new_first))
 
-    q = (ledger_stream(spark, ledger_dir, "invoices").writeStream.foreachBatch(merge)
+    q = (ledger_stream(spark, ledger_dir, "invoices", max_files_per_trigger).writeStream.foreachBatch(merge)
          .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
     current = firsts.latest()
@@ -172,16 +174,17 @@ def stream_duplicate_evidence(spark: SparkSession, ledger_dir: str, out: str | N
 
 # --- payments and expenses -> weekly cash ------------------------------------------------------
 
-def weekly_cash_stream(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
+def weekly_cash_stream(spark: SparkSession, ledger_dir: str, out: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Weekly collections and expenses kept current from both streams; late rows still count."""
     base = _paths(spark, ledger_dir, "stream_weekly_cash", out)
     raw = read_raw_tables(spark, ledger_dir, ("customers", "invoices"))
     trusted_ids = materialize(
         cur.trusted_invoices(cur.first_invoice_copies(raw["invoices"]), raw["customers"]).select("invoice_id"))
-    pay = (ledger_stream(spark, ledger_dir, "payments").join(trusted_ids, "invoice_id")
+    pay = (ledger_stream(spark, ledger_dir, "payments", max_files_per_trigger).join(trusted_ids, "invoice_id")
            .select(week_monday(F.col("payment_date")).alias("week"),
                    F.col("payment_amount").alias("collections"), F.lit(None).cast("decimal(18,2)").alias("expenses")))
-    exp = (ledger_stream(spark, ledger_dir, "expenses")
+    exp = (ledger_stream(spark, ledger_dir, "expenses", max_files_per_trigger)
            .select(week_monday(F.col("expense_date")).alias("week"),
                    F.lit(None).cast("decimal(18,2)").alias("collections"), F.col("amount").alias("expenses")))
     weekly = (pay.unionByName(exp).groupBy("week")
@@ -210,11 +213,12 @@ def weekly_cash_stream(spark: SparkSession, ledger_dir: str, out: str | None = N
 
 # --- expenses -> department-month spend against budget -----------------------------------------
 
-def monthly_spend_stream(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
+def monthly_spend_stream(spark: SparkSession, ledger_dir: str, out: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Department-month spend kept current from the expense stream, compared with the plan."""
     base = _paths(spark, ledger_dir, "stream_monthly_spend", out)
     budgets = read_raw_tables(spark, ledger_dir, ("budgets",))["budgets"]
-    spend = (ledger_stream(spark, ledger_dir, "expenses").where(F.col("department").isNotNull())
+    spend = (ledger_stream(spark, ledger_dir, "expenses", max_files_per_trigger).where(F.col("department").isNotNull())
              .groupBy("department", F.trunc("expense_date", "month").alias("month"))
              .agg(money(F.coalesce(F.sum("amount"), F.lit(0))).alias("_actual")))
     table = VersionedTable(spark, f"{base}/monthly_spend")
