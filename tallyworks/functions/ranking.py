@@ -29,19 +29,21 @@ def bucket_count(spark) -> int:
 
 
 def _bucketed_counts(df: DataFrame, value: Column, n_buckets: int | None,
-                     sums: dict[str, Column] | None = None) -> DataFrame:
-    """Distinct non-null values ``_v`` with tie counts ``_c``, bucket ``_b`` and positions.
-
-    ``_start`` is the 0-based position of the value's first row in ascending order and ``_n``
-    the number of non-null rows. For each entry of ``sums`` the value's own total is kept
-    under that name, the total over all smaller values under ``<name>_before`` and the grand
-    total under ``<name>_total``.
+                     sums: dict[str, Column] | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct non-null values ``_v`` (per group of ``keys``) with tie counts ``_c``, bucket
+    ``_b`` and positions.
+
+    ``_start`` is the 0-based position of the value's first row in ascending order within its
+    group and ``_n`` the number of non-null rows of the group. For each entry of ``sums`` the
+    value's own total is kept under that name, the total over all smaller values under
+    ``<name>_before`` and the group total under ``<name>_total``. Group keys must not be null.
     """
     sums = sums or {}
+    keys = tuple(keys)
     n_buckets = n_buckets or bucket_count(df.sparkSession)
-    vals = (df.select(value.alias("_v"), *[c.alias(k) for k, c in sums.items()])
+    vals = (df.select(*keys, value.alias("_v"), *[c.alias(k) for k, c in sums.items()])
             .where(F.col("_v").isNotNull())
-            .groupBy("_v").agg(F.count(F.lit(1)).alias("_c"), *[F.sum(k).alias(k) for k in sums]))
+            .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"), *[F.sum(k).alias(k) for k in sums]))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     edges = vals.agg(F.percentile_approx("_v", probs, 1000).alias("_edges"))
     # A quantile sketch can depend on the order rows arrive in, so the bucket of every value is
@@ -50,17 +52,20 @@ def _bucketed_counts(df: DataFrame, value: Column, n_buckets: int | None,
                        .withColumn("_b", F.size(F.filter("_edges", lambda e: e <= F.col("_v"))))
                        .drop("_edges"))
     names = ["_c", *sums]
-    totals = vals.groupBy("_b").agg(*[F.sum(k).alias(f"{k}_bt") for k in names])
-    # One row per bucket: a tiny single-partition window.
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = vals.groupBy(*keys, "_b").agg(*[F.sum(k).alias(f"{k}_bt") for k in names])
+    # One row per group and bucket: windows over at most n_buckets rows per group.
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals
     for k in names:
         offsets = (offsets
                    .withColumn(f"{k}_off", F.coalesce(F.sum(f"{k}_bt").over(before), F.lit(0)))
-                   .withColumn(f"{k}_total", F.sum(f"{k}_bt").over(Window.partitionBy())))
+                   .withColumn(f"{k}_total", F.sum(f"{k}_bt").over(group)))
     offsets = offsets.drop(*[f"{k}_bt" for k in names]).withColumnRenamed("_c_total", "_n")
-    within = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    out = vals.join(F.broadcast(offsets), "_b").withColumn(
+    if not keys:
+        offsets = F.broadcast(offsets)
+    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    out = vals.join(offsets, [*keys, "_b"]).withColumn(
         "_start", F.col("_c_off") + F.coalesce(F.sum("_c").over(within), F.lit(0)))
     for k in sums:
         out = out.withColumn(f"{k}_before", F.col(f"{k}_off") + F.coalesce(F.sum(k).over(within), F.lit(0)))
@@ -101,25 +106,28 @@ def with_average_percent_rank(df: DataFrame, value_col: str, out_col: str,
 
 
 def exact_quantile(df: DataFrame, value: Column | str, q: float,
-                   n_buckets: int | None = DEFAULT_BUCKETS, alias: str = "quantile") -> DataFrame:
-    """One row: the ``q`` quantile of the non-null values, interpolated linearly between the
-    order statistics around position ``q * (N - 1)`` (the mean of the two middle values for the
-    median of an even count). Null when there are no values.
+                   n_buckets: int | None = DEFAULT_BUCKETS, alias: str = "quantile",
+                   keys: tuple[str, ...] = ()) -> DataFrame:
+    """The ``q`` quantile of the non-null values (one row, or one row per group of ``keys``),
+    interpolated linearly between the order statistics around position ``q * (N - 1)`` (the
+    mean of the two middle values for the median of an even count). Null when there are no
+    values. Only distinct values per group are shuffled and no task holds more than a bucket.
     """
     value = F.col(value) if isinstance(value, str) else value
-    counts = _bucketed_counts(df, value.cast("double"), n_buckets)
+    keys = tuple(keys)
+    counts = _bucketed_counts(df, value.cast("double"), n_buckets, keys=keys)
     pos = F.lit(float(q)) * (F.col("_n") - F.lit(1))
     lo, hi = F.floor(pos), F.ceil(pos)
     end = F.col("_start") + F.col("_c")
-    parts = counts.agg(
-        F.max(F.when((F.col("_start") <= lo) & (lo < end), F.col("_v"))).alias("_lo"),
-        F.max(F.when((F.col("_start") <= hi) & (hi < end), F.col("_v"))).alias("_hi"),
-        F.max(pos - lo).alias("_t"),
-    )
+    hits = counts.where(((F.col("_start") <= lo) & (lo < end)) | ((F.col("_start") <= hi) & (hi < end)))
+    aggs = [F.max(F.when((F.col("_start") <= lo) & (lo < end), F.col("_v"))).alias("_lo"),
+            F.max(F.when((F.col("_start") <= hi) & (hi < end), F.col("_v"))).alias("_hi"),
+            F.max(pos - lo).alias("_t")]
+    parts = hits.groupBy(*keys).agg(*aggs) if keys else counts.agg(*aggs)
     a, b, t = F.col("_lo"), F.col("_hi"), F.col("_t")
     # Same interpolation as NumPy's linear method, so results agree to the last bit.
     lerp = F.when(t >= 0.5, b - (b - a) * (F.lit(1.0) - t)).otherwise(a + (b - a) * t)
-    return parts.select(F.when(a.isNull(), F.lit(None).cast("double")).otherwise(lerp).alias(alias))
+    return parts.select(*keys, F.when(a.isNull(), F.lit(None).cast("double")).otherwise(lerp).alias(alias))
 
 
 def with_global_position(df: DataFrame, order_cols: list[Column], out_col: str,

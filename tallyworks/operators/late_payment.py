@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import TOLERANCE
+from tallyworks.functions.ranking import exact_quantile
 
 LATE_DAYS = 30
 NUMERIC_FEATURES = ["invoice_amount", "payment_terms_days", "customer_tenure_days",
@@ -112,7 +113,12 @@ def preprocess_stats(train: DataFrame) -> DataFrame:
     Numeric: exact median of non-null values, then mean and population deviation after
     filling. Text: most frequent value (ties to the smallest), then sorted distinct levels.
     """
-    num = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in NUMERIC_FEATURES])
+    values = train.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in NUMERIC_FEATURES
+    ])).alias("n")).select("n.*")
+    # Exact medians from distinct values with counts, one small group per feature.
+    medians = exact_quantile(values, "value", 0.5, alias="median", keys=("feature",))
+    num = medians.groupBy().pivot("feature", NUMERIC_FEATURES).agg(F.first("median"))
     filled = train.crossJoin(F.broadcast(num.select(*[F.col(c).alias(f"_m_{c}") for c in NUMERIC_FEATURES])))
     moments = []
     for c in NUMERIC_FEATURES:
