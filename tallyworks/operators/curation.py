@@ -140,7 +140,24 @@ def invoice_reconciliation(trusted: DataFrame, payments: DataFrame, adjustments:
     """
     pay = payment_rollup(payments)
     adj = adjustment_rollup(adjustments)
-    rec = (trusted.join(pay, "invoice_id", "left").join(adj, "invoice_id", "left")
+    return _finish_reconciliation(trusted.join(pay, "invoice_id", "left").join(adj, "invoice_id", "left"), tol)
+
+
+def reconcile_first_copies(first_copies: DataFrame, customers: DataFrame, payments: DataFrame,
+                           adjustments: DataFrame, tol: float = TOLERANCE) -> DataFrame:
+    """Same result as ``invoice_reconciliation(trusted_invoices(first, customers), ...)``.
+
+    The per-invoice roll-ups are joined while the first copies are still partitioned by
+    ``invoice_id`` (from the first-copy window), and the customer lookup comes last, so the
+    invoices are shuffled once by id and once by customer instead of twice by id.
+    """
+    rolled = (first_copies.join(payment_rollup(payments), "invoice_id", "left")
+              .join(adjustment_rollup(adjustments), "invoice_id", "left"))
+    return _finish_reconciliation(trusted_invoices(rolled, customers), tol)
+
+
+def _finish_reconciliation(rec: DataFrame, tol: float) -> DataFrame:
+    rec = (rec
            .withColumn("paid_amount", money(F.coalesce("paid_amount", F.lit(0))))
            .withColumn("payment_count", F.coalesce("payment_count", F.lit(0)).cast("long"))
            .withColumn("adjustment_amount", money(F.coalesce("adjustment_amount", F.lit(0))))
@@ -214,7 +231,7 @@ def curate(raw: dict[str, DataFrame], order_by: tuple[str, ...] = ("source_seq",
         unapplied_payments=unapplied_rows(raw["payments"], trusted),
         clean_adjustments=applied_rows(raw["adjustments"], trusted),
         orphan_adjustments=unapplied_rows(raw["adjustments"], trusted),
-        reconciliation=invoice_reconciliation(trusted, raw["payments"], raw["adjustments"], tol),
+        reconciliation=reconcile_first_copies(first, customers, raw["payments"], raw["adjustments"], tol),
         customers=customers,
         expenses=raw.get("expenses"),
         budgets=raw.get("budgets"),
