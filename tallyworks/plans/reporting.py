@@ -47,16 +47,19 @@ def _standin_risk_fact(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """Calendar covering the invoice, expense, budget, risk and forecast facts."""
+    """Calendar covering the invoice, expense, budget, risk and forecast facts.
+
+    The collection-risk fact holds holdout invoices, whose dates are a subset of the trusted
+    invoice dates already spanned, so it cannot widen the calendar and is not recomputed here.
+    """
     raw = _raw(spark, ledger_dir)
     aged = _aged(raw)
     expenses = raw["expenses"].where(F.col("amount") > 0)
-    holdout = _standin_risk_fact(spark, ledger_dir)
-    forecast = cashflow.baseline_cash_forecast(spark, ledger_dir)
+    forecast = cashflow.ts.baseline_forecast(cashflow.ts.long_series(cashflow.weekly_series(raw)))
     return star.dim_date([aged.select("invoice_date"), aged.select("due_date"),
                           aged.select("first_payment_date"), aged.select("last_payment_date"),
                           expenses.select("expense_date"), raw["budgets"].select("month"),
-                          holdout.select("invoice_date"), forecast.select("week")])
+                          forecast.select("week")])
 
 
 def _fact_budget(raw: dict[str, DataFrame]) -> DataFrame:
