@@ -132,3 +132,12 @@ def cash_flow_forecast_run(spark: SparkSession, ledger_dir: str, out: str | None
     writer.summary("forecast_summary", forecast_summary(written))
     writer.commit()
     return written
+
+
+def cash_forecast_backtest(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
+    """Backtest errors of the boosted model and the four-week baseline per target, from the
+    newest forecast run of this ledger (running it first when there is none)."""
+    from tallyworks.plans.pipelines import _stage_table, output_root
+
+    root = output_root(spark, out)
+    return _stage_table(spark, ledger_dir, root, "cash_forecast", "backtest_errors", cash_flow_forecast_run)

@@ -201,3 +201,45 @@ def expense_anomaly_review(spark: SparkSession, ledger_dir: str, out: str | None
         an.set_aside_expenses(expenses).agg(F.count(F.lit(1)).alias("set_aside_rows"))))
     writer.commit()
     return written.select(*EXPENSE_REVIEW_COLUMNS)
+
+
+# --- stage outputs as queries -------------------------------------------------------------------
+
+def _stage_table(spark: SparkSession, ledger_dir: str, root: str, stage: str, table: str, runner) -> DataFrame:
+    try:
+        return read_layer(spark, root, layer_name(stage, ledger_dir), (table,))[table]
+    except MissingTableError:
+        runner(spark, ledger_dir, out=root)
+        return read_layer(spark, root, layer_name(stage, ledger_dir), (table,))[table]
+
+
+def late_payment_model_metrics(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
+    """Holdout metrics of both fitted classifiers (confusion counts at 0.5, precision, recall,
+    F1, ROC-AUC, average precision), from the newest training run of this ledger."""
+    root = output_root(spark, out)
+    return _stage_table(spark, ledger_dir, root, "late_payment_model", "model_metrics",
+                        late_payment_model_training)
+
+
+def late_payment_training_report(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
+    """Split sizes, boundary dates and late rates of the chronological split, with the model
+    the newest training run selected."""
+    root = output_root(spark, out)
+    raw = read_raw_tables(spark, ledger_dir, ("customers", "invoices", "payments", "adjustments"))
+    split = lp.chronological_split(modelling_data(raw))
+    preds = _stage_table(spark, ledger_dir, root, "late_payment_model", "holdout_predictions",
+                         late_payment_model_training)
+    chosen = preds.agg(F.max("selected_model").alias("selected_model"))
+    return lp.training_report(split).crossJoin(chosen)
+
+
+def collection_threshold_sweep(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
+    """Confusion counts, precision, recall and F1 of the selected model at thirteen thresholds."""
+    root = output_root(spark, out)
+    return _stage_table(spark, ledger_dir, root, "collection_strategy", "threshold_sweep",
+                        collection_strategy_evaluation)
+
+
+def expense_set_aside(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Expense rows the anomaly scoring cannot use (null, zero or negative amount)."""
+    return an.set_aside_expenses(read_table(spark, ledger_dir, "expenses"))
