@@ -157,3 +157,54 @@ def with_global_position(df: DataFrame, order_cols: list[Column], out_col: str,
     return (ranged.join(F.broadcast(offsets), "_pid")
             .withColumn(out_col, (F.col("_off") + F.col("_row") + F.lit(1)).cast("long"))
             .drop("_pid", "_mid", "_row", "_off"))
+
+
+def with_running_totals(df: DataFrame, group_col: str, order_cols: list[str], sums: dict[str, Column],
+                        n_parts: int | None = None) -> DataFrame:
+    """Add ``rows_before`` and ``<name>_before``: the count and sums over the earlier rows of the
+    same ``group_col`` value, in ``order_cols`` order (which must make the order total).
+
+    Rows are range-partitioned on (group, order), so a group holding a third of all rows is cut
+    into many partitions like any other range. Running sums run inside each partition; a small
+    prefix over partitions turns them into global running sums, and each group's value at its
+    first row (the minimum, since the sums never decrease) is subtracted.
+    """
+    spark = df.sparkSession
+    order = [group_col, *order_cols]
+    if n_parts is None:
+        n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = list(sums)
+    base = df
+    for name, col in sums.items():
+        base = base.withColumn(f"_s_{name}", col)
+    if not shared_dir(spark):
+        # No shared folder to pin the range numbering: fall back to one window per group.
+        w = Window.partitionBy(group_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+        out = base.withColumn("rows_before", F.coalesce(F.count(F.lit(1)).over(w), F.lit(0)).cast("long"))
+        for n in names:
+            out = out.withColumn(f"{n}_before", F.coalesce(F.sum(f"_s_{n}").over(w), F.lit(0)))
+        return out.drop(*[f"_s_{n}" for n in names])
+    ranged = materialize(base.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id()))
+    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_cnt_in", F.coalesce(F.count(F.lit(1)).over(within), F.lit(0)))
+    for n in names:
+        ranged = ranged.withColumn(f"_in_{n}", F.coalesce(F.sum(f"_s_{n}").over(within), F.lit(0)))
+    totals = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt_t"),
+                                        *[F.sum(f"_s_{n}").alias(f"_t_{n}") for n in names])
+    prior = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: a tiny single-partition window.
+    offsets = totals.select("_pid", F.coalesce(F.sum("_cnt_t").over(prior), F.lit(0)).alias("_cnt_off"),
+                            *[F.coalesce(F.sum(f"_t_{n}").over(prior), F.lit(0)).alias(f"_off_{n}") for n in names])
+    glob = ranged.join(F.broadcast(offsets), "_pid").withColumn("_cnt_g", F.col("_cnt_off") + F.col("_cnt_in"))
+    for n in names:
+        glob = glob.withColumn(f"_g_{n}", F.col(f"_off_{n}") + F.col(f"_in_{n}"))
+    glob = materialize(glob)
+    firsts = glob.groupBy(group_col).agg(F.min("_cnt_g").alias("_cnt_first"),
+                                         *[F.min(f"_g_{n}").alias(f"_first_{n}") for n in names])
+    out = glob.join(firsts, group_col).withColumn("rows_before", (F.col("_cnt_g") - F.col("_cnt_first")).cast("long"))
+    for n in names:
+        out = out.withColumn(f"{n}_before", F.col(f"_g_{n}") - F.col(f"_first_{n}"))
+    drop = ["_pid", "_cnt_in", "_cnt_off", "_cnt_g", "_cnt_first"]
+    for n in names:
+        drop += [f"_s_{n}", f"_in_{n}", f"_off_{n}", f"_g_{n}", f"_first_{n}"]
+    return out.drop(*drop)

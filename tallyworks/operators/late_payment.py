@@ -5,9 +5,9 @@ due date, or a balance above one cent is still open. Only matured invoices (due
 days before the reporting date) with something to pay are labelled.
 
 Prior-history features are running counts per customer in (invoice_date, invoice_id) order.
-One account can hold a tenth of all invoices, so the running sums are computed in two levels:
-per (customer, day) inside small windows, and per customer over one pre-aggregated row per
-day, then added together. No task ever holds a whole customer's invoices.
+One account can hold a tenth (or more) of all invoices, so the running sums come from a range
+partitioning of (customer, date, id) with a prefix over partitions; no task ever holds a whole
+customer's invoices.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import TOLERANCE
-from tallyworks.functions.ranking import exact_quantile
+from tallyworks.functions.ranking import exact_quantile, with_running_totals
 
 LATE_DAYS = 30
 NUMERIC_FEATURES = ["invoice_amount", "payment_terms_days", "customer_tenure_days",
@@ -54,25 +54,16 @@ def invoice_features(labelled: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def prior_history_features(df: DataFrame) -> DataFrame:
-    """``prior_invoice_count`` and ``prior_late_rate`` (0 for a first invoice) per customer."""
-    day_key = ["customer_id", "invoice_date"]
-    within = Window.partitionBy(*day_key).orderBy("invoice_id")
-    earlier_today = within.rowsBetween(Window.unboundedPreceding, -1)
-    df = (df.withColumn("_idx_today", (F.row_number().over(within) - 1).cast("long"))
-          .withColumn("_late_today", F.coalesce(F.sum("late_30_days").over(earlier_today), F.lit(0))))
-    days = df.groupBy(*day_key).agg(F.count(F.lit(1)).alias("_n_day"), F.sum("late_30_days").alias("_late_day"))
-    earlier_days = Window.partitionBy("customer_id").orderBy("invoice_date").rowsBetween(
-        Window.unboundedPreceding, -1)
-    days = (days.withColumn("_n_before", F.coalesce(F.sum("_n_day").over(earlier_days), F.lit(0)))
-            .withColumn("_late_before", F.coalesce(F.sum("_late_day").over(earlier_days), F.lit(0)))
-            .select(*day_key, "_n_before", "_late_before"))
-    df = df.join(days, day_key)
-    count = (F.col("_n_before") + F.col("_idx_today")).cast("long")
-    lates = F.col("_late_before") + F.col("_late_today")
+    """``prior_invoice_count`` and ``prior_late_rate`` (0 for a first invoice) per customer,
+    in (invoice_date, invoice_id) order."""
+    df = with_running_totals(df, "customer_id", ["invoice_date", "invoice_id"],
+                             {"late": F.col("late_30_days").cast("long")})
+    count = F.col("rows_before")
     return (df.withColumn("prior_invoice_count", count)
             .withColumn("prior_late_rate",
-                        F.when(count > 0, lates.cast("double") / count.cast("double")).otherwise(F.lit(0.0)))
-            .drop("_idx_today", "_late_today", "_n_before", "_late_before"))
+                        F.when(count > 0, F.col("late_before").cast("double") / count.cast("double"))
+                        .otherwise(F.lit(0.0)))
+            .drop("rows_before", "late_before"))
 
 
 def modelling_dataset(aged: DataFrame, customers: DataFrame) -> DataFrame:

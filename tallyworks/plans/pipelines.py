@@ -47,9 +47,13 @@ def output_root(spark: SparkSession, out: str | None = None) -> str:
     return f"{folder.rstrip('/')}/tallyworks"
 
 
+# Bumped whenever the layout or meaning of stage outputs changes, so old runs are never read.
+LAYOUT_VERSION = "v2"
+
+
 def layer_name(stage: str, ledger_dir: str) -> str:
-    """Stage outputs are kept apart per ledger folder."""
-    return f"{stage}-{hashlib.sha1(ledger_dir.encode()).hexdigest()[:10]}"
+    """Stage outputs are kept apart per ledger folder and output layout version."""
+    return f"{stage}-{LAYOUT_VERSION}-{hashlib.sha1(ledger_dir.encode()).hexdigest()[:10]}"
 
 
 # --- validate, curate, analyse ---------------------------------------------------------------

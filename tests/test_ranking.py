@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import round_half_even
 from tallyworks.functions.ranking import (
     cumulative_by_value, exact_quantile, with_average_percent_rank, with_global_position,
+    with_running_totals,
 )
 
 
@@ -66,3 +67,18 @@ def test_round_half_even_on_binary_value(spark):
     df = spark.createDataFrame([(1.015,), (2.5,), (0.125,), (-0.125,)], "x double")
     got = [r[0] for r in df.select(round_half_even(F.col("x"), 2)).collect()]
     assert got == [round(1.015, 2), round(2.5, 2), round(0.125, 2), round(-0.125, 2)]
+
+
+def test_running_totals_split_a_hot_group(spark):
+    # Made-up invoices: one customer holds most rows, so the range cut splits it across parts.
+    rows = [("HOT", i // 3, f"I{i:04d}", i % 2) for i in range(300)]
+    rows += [(f"C{i % 7}", i % 5, f"J{i:04d}", (i // 2) % 2) for i in range(70)]
+    df = spark.createDataFrame(rows, "customer_id string, day int, invoice_id string, late int")
+    got = with_running_totals(df, "customer_id", ["day", "invoice_id"], {"late": F.col("late")}, n_parts=6)
+    got = {r.invoice_id: (r.rows_before, r.late_before) for r in got.collect()}
+    pdf = pd.DataFrame(rows, columns=["customer_id", "day", "invoice_id", "late"]).sort_values(
+        ["customer_id", "day", "invoice_id"])
+    pdf["rows_before"] = pdf.groupby("customer_id").cumcount()
+    pdf["late_before"] = pdf.groupby("customer_id")["late"].cumsum() - pdf["late"]
+    for r in pdf.itertuples():
+        assert got[r.invoice_id] == (r.rows_before, r.late_before)
