@@ -22,6 +22,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
+    # Lineage cuts write to the shared checkpoint folder; remove them once no plan refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming aggregation state (one entry per invoice for payment reconciliation) lives in
     # RocksDB on local disk, checkpointed to the shared folder, instead of the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":

@@ -190,9 +190,21 @@ def test_late_payment_training_and_strategy_laws(spark, out_dir, name):
     assert policy.tp + policy.fn == int(pdf["late_30_days"].sum())
     assert policy.tp + policy.fp == policy.flagged_invoices
     assert round(policy.threshold * 100) in range(20, 81, 5)
-    model_dir = pipelines.read_layer(spark, out_dir, pipelines.layer_name("late_payment_model", path),
-                                     ("model_metrics",))["model_metrics"]
-    assert model_dir.count() == 2
+    metrics = pipelines.read_layer(spark, out_dir, pipelines.layer_name("late_payment_model", path),
+                                   ("model_metrics",))["model_metrics"]
+    assert metrics.count() == 2
+    # The saved pipeline reloads and scores the holdout exactly as it did when it was chosen.
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+    from tallyworks.sources.ledger import latest_attempt
+    attempt = latest_attempt(spark, out_dir, pipelines.layer_name("late_payment_model", path))
+    model = PipelineModel.load(f"{attempt}/model")
+    dataset = spark.read.parquet(f"{attempt}/modeling_dataset")
+    rescored = model.transform(dataset.join(preds.select("invoice_id"), "invoice_id")).select(
+        "invoice_id", vector_to_array("probability")[1].alias("p")).toPandas().set_index("invoice_id")["p"]
+    chosen = pdf["selected_model"].iloc[0]
+    original = pdf.set_index("invoice_id")[f"{chosen}_risk_probability"]
+    assert np.allclose(rescored.loc[original.index].to_numpy(), original.to_numpy())
 
 
 def test_isolation_query_laws(spark):

@@ -132,3 +132,12 @@ def test_injected_defects_are_detected(spark):
     assert damaged["invoices"].count() == raw["invoices"].count() + counts.get("duplicate_invoice", 0)
     again = inject_defects(raw, seed=3)["invoices"].where(F.col("defect").isNotNull())
     assert _rows(again) == _rows(damaged["invoices"].where(F.col("defect").isNotNull()))
+
+
+def test_summary_json_keeps_null_fields(spark, out_dir):
+    writer = LayerWriter(spark, out_dir, "summary_demo")
+    row = spark.createDataFrame([(1, None)], "rows bigint, ratio double")
+    path = writer.summary("report", row)
+    writer.commit()
+    text = "".join(r.value for r in spark.read.text(path).collect())
+    assert '"ratio":null' in text.replace(" ", "") and '"rows":1' in text.replace(" ", "")
