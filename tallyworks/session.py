@@ -6,6 +6,8 @@ with :func:`build_session` or copy :data:`RECOMMENDED_CONF` into their cluster c
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
@@ -55,14 +57,16 @@ def shared_dir(spark: SparkSession) -> str | None:
 def materialize(df):
     """Cut a long lineage before a plan is reused by several actions.
 
-    Uses a reliable checkpoint in the shared ``spark.checkpoint.dir`` when the cluster names
-    one (it survives the loss of an executor); otherwise returns the plan unchanged, to be
-    recomputed deterministically by each action.
+    Writes the rows once as a Parquet table in the shared ``spark.checkpoint.dir`` (it survives
+    the loss of an executor and is computed exactly once, unlike an RDD checkpoint, which
+    computes its input twice) and returns a plan that reads it back. Tables of one application
+    live under ``tallyworks-scratch/<application id>``. Without a shared folder the plan is
+    returned unchanged, to be recomputed deterministically by each action.
     """
     spark = df.sparkSession
     folder = shared_dir(spark)
     if not folder:
         return df
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = f"{folder.rstrip('/')}/tallyworks-scratch/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
