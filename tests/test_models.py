@@ -109,6 +109,7 @@ def test_auc_and_average_precision_match_brute_force(spark):
 
 def test_threshold_sweep_laws(spark):
     rng = np.random.default_rng(5)
+    # Made-up scores in hundredths with labels drawn from them.
     scores = [float(x) for x in np.round(rng.uniform(0, 1, 300), 2)]
     labels = [int(rng.uniform() < s) for s in scores]
     df = spark.createDataFrame(list(zip(scores, labels)), "score double, label int")
@@ -122,6 +123,7 @@ def test_threshold_sweep_laws(spark):
 
 
 def test_huber_boosting_recovers_a_step():
+    # Made-up series: a step from 10 to 50 with a few wild points.
     x = np.arange(200, dtype=float).reshape(-1, 1)
     y = np.where(x[:, 0] < 100, 10.0, 50.0)
     y[::37] += 400.0  # a few wild points that a squared loss would chase

@@ -102,6 +102,7 @@ def test_csv_round_trip_and_missing_table(spark):
 
 
 def test_layer_writer_commits_whole_attempts(spark, out_dir):
+    # Made-up five-row table.
     df = spark.range(5).withColumnRenamed("id", "x")
     first = LayerWriter(spark, out_dir, "demo")
     first.table("t", df)
@@ -136,6 +137,7 @@ def test_injected_defects_are_detected(spark):
 
 def test_summary_json_keeps_null_fields(spark, out_dir):
     writer = LayerWriter(spark, out_dir, "summary_demo")
+    # A made-up one-row report with a missing ratio.
     row = spark.createDataFrame([(1, None)], "rows bigint, ratio double")
     path = writer.summary("report", row)
     writer.commit()
