@@ -7,6 +7,8 @@ documents are streamed through these to locate every occurrence.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyworks.llm.blocks import BLOCK, ORDER, answers_of, ask, text_blocks
-from tallyworks.llm.words import all_words
+from tallyworks.llm.words import Words, all_words
 
 WINDOW_WORDS = 13
 BLOCK_BYTES = 4 << 20
@@ -30,26 +32,39 @@ def _in_earlier_block(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return found
 
 
-def _covered(words, starts: np.ndarray, passages: np.ndarray, size: int, repeated) -> np.ndarray:
-    """Words inside an occurrence of a passage, where ``repeated(text, passage)`` holds.
+def _covered(words: Words, passages: np.ndarray, size: int,
+             repeated: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Words inside an occurrence of a passage, where ``repeated(texts, passages)`` holds.
 
-    ``passages`` are the words at which one occurrence of each passage begins.
+    ``passages`` are the words at which one occurrence of each passage begins. The automata read
+    two characters for each word, an upper and a lower digit of its number from separate ranges,
+    as they search the steps out of a state one by one and a state must not have many.
     """
-    ids = np.unique(words.hashes, return_inverse=True)[1]
-    edge = np.zeros(len(ids) + 1, dtype=np.int64)
+    edge = np.zeros(len(words.hashes) + 1, dtype=np.int64)
+    texts = words.text_of_word()
     for begin in range(0, len(passages), AUTOMATON_PASSAGES):
-        shard = passages[begin:begin + AUTOMATON_PASSAGES]
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-        for number, sequence in enumerate(ids[shard[:, None] + np.arange(size)].tolist(), begin):
-            automaton.add_word(tuple(sequence), number)
+        spelt = passages[begin:begin + AUTOMATON_PASSAGES, None] + np.arange(size)
+        known = np.unique(words.hashes[spelt])
+        number = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
+        number[known[number] != words.hashes] = len(known)
+        base = int(len(known) ** 0.5) + 1
+        digits = np.stack([1 + number // base, 2 + base + number % base], axis=1).astype("<u4")
+        digits[digits >= 0xD800] += 0x800  # no character has these codes
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        line = digits[spelt].tobytes().decode("utf-32-le")
+        for passage in range(len(spelt)):
+            automaton.add_word(line[2 * size * passage:2 * size * (passage + 1)], begin + passage)
         automaton.make_automaton()
-        for text, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
-            if b - a < size:
-                continue
-            hits = np.array(list(automaton.iter(tuple(ids[a:b].tolist()))), dtype=np.int64).reshape(-1, 2)
-            ends = a + 1 + hits[repeated(text, hits[:, 1]), 0]
-            np.add.at(edge, ends - size, 1)
-            np.add.at(edge, ends, -1)
+        # All texts in one line, with a character of no word between them.
+        place = 2 * np.arange(len(number)) + texts
+        stream = np.zeros(2 * len(number) + len(words.first), dtype="<u4")
+        stream[place], stream[place + 1] = digits[:, 0], digits[:, 1]
+        word_at = np.zeros(len(stream), dtype=np.int64)
+        word_at[place + 1] = np.arange(len(number))
+        hits = np.fromiter((x for hit in automaton.iter(stream.tobytes().decode("utf-32-le")) for x in hit), dtype=np.int64).reshape(-1, 2)
+        last = word_at[hits[:, 0]]
+        last = last[repeated(texts[last], hits[:, 1])]
+        edge += np.bincount(last + 1 - size, minlength=len(edge)) - np.bincount(last + 1, minlength=len(edge))
     return np.cumsum(edge[:-1]) > 0
 
 
@@ -84,8 +99,8 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
         confirmed = earlier.copy()
         confirmed[place[owner > smallest[place]]] = True
         confirmed = np.flatnonzero(confirmed)
-        gone = _covered(words, starts, starts[example[confirmed]], window,
-                        lambda text, found: earlier[confirmed[found]] | (ids[text] > smallest[confirmed[found]]))
+        gone = _covered(words, starts[example[confirmed]], window,
+                        lambda texts, found: earlier[confirmed[found]] | (ids[texts] > smallest[confirmed[found]]))
         removed = np.add.reduceat(np.append(gone, False), words.first[:-1]) * (words.counts() > 0)
         column = table[text_col].combine_chunks()
         if gone.any():
