@@ -30,6 +30,9 @@ MOST_MATCHES = 8
 COMPARE_COST = 50
 #: Partners that a row of a posting list is paired with at once; longer lists take a second step.
 NEIGHBOURS = 16
+#: Sets on either side of what one task compares in that step.
+ROOM_OUTSIDERS = 256
+ROOM_MEMBERS = 4096
 #: Shingle counts only order the shingles, so they are kept for the upper bits of a hash.
 _COUNTED = np.uint64(2**64 - 2**24)
 
@@ -180,7 +183,7 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
     long_lists = postings.groupBy("shingle").count().where(F.col("count") > NEIGHBOURS + 1).select("shingle")
     crowded = materialize(postings.join(long_lists, "shingle"))
     in_crowd = crowded.select("signature").distinct()
-    near = (postings.repartition("shingle").sortWithinPartitions("shingle", F.xxhash64("shingle", "signature"))
+    near = (postings.repartition("shingle").sortWithinPartitions("shingle", "signature")
             .select("shingle", "signature", "n_shingles", "matches")
             .mapInArrow(_near_pairs(percent), "a long, b long, asked int"))
     # Rows of long lists meet only some partners there, so their shared shingles are not all counted.
@@ -189,20 +192,53 @@ def similar_links(sets: DataFrame, percent: int) -> DataFrame:
             .where("shared >= asked or partly"))
     links = verified(near)
 
-    # Long lists whose rows are not all connected by now: compare every pair still apart.
+    # Long lists whose rows are not all connected by now: compare those still apart.
     groups = connected_components(links)
     placed = (crowded.join(groups.withColumnRenamed("node", "signature"), "signature", "left")
               .withColumn("component", F.coalesce("component", "signature")))
     parts = placed.groupBy("shingle", "component").count()
-    main = parts.groupBy("shingle").agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-    apart = (placed.join(main.where("parts > 1"), "shingle")
-             .select("shingle", "signature", "n_shingles", "component", (F.col("component") == F.col("main.component")).alias("in_main")))
-    apart = materialize(apart)
-    rest = apart.where("not in_main").alias("x").join(apart.alias("y"), "shingle").where(
-        (F.col("x.component") != F.col("y.component")) & (F.col("y.in_main") | (F.col("x.signature") < F.col("y.signature")))
-        & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")))
-    rest = rest.select(F.least("x.signature", "y.signature").alias("a"), F.greatest("x.signature", "y.signature").alias("b")).distinct()
-    return links.union(verified(rest))
+    main = (parts.groupBy("shingle").agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
+            .where("parts > 1").select("shingle", F.col("main.component").alias("main")))
+    roster = placed.join(main, "shingle").select("main", "signature", "component").distinct()
+    return links.union(_links_between_parts(materialize(roster), whole, percent))
+
+
+def _links_between_parts(roster: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Compare those outside a main component with all others that share its lists.
+
+    Both sides are dealt into rooms of bounded size, and a room compares its sets in one task, so
+    no row is made for a pair that is not similar.
+    """
+    outside = F.col("component") != F.col("main")
+    rooms = roster.groupBy("main").agg(F.ceil(F.sum(outside.cast("long")) / ROOM_OUTSIDERS).alias("rows"),
+                                       F.ceil(F.count("*") / ROOM_MEMBERS).alias("columns"))
+    placed = roster.join(rooms, "main").withColumn("code", F.xxhash64("signature"))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    left = (placed.where(outside).withColumn("row", F.pmod("code", F.col("rows"))).withColumn("column", every("columns"))
+            .select("main", "row", "column", "signature", "component"))
+    right = (placed.withColumn("column", F.pmod("code", F.col("columns"))).withColumn("row", every("rows"))
+             .select("main", "row", "column", "signature", "component"))
+
+    def compare(some: pa.Table, others: pa.Table) -> pa.Table:
+        found = []
+        if some.num_rows and others.num_rows:
+            lists = others["shingles"].combine_chunks()
+            sizes = lists.value_lengths().to_numpy()
+            flat, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+            names, parts = others["signature"].to_numpy(), others["component"].to_numpy()
+            for own, part, held in zip(some["signature"].to_pylist(), some["component"].to_pylist(), some["shingles"].combine_chunks()):
+                held = np.sort(held.values.to_numpy())
+                place = np.minimum(np.searchsorted(held, flat), len(held) - 1)
+                shared = np.bincount(owner[held[place] == flat], minlength=len(sizes))
+                near = np.flatnonzero((100 * shared >= percent * (len(held) + sizes - shared)) & (parts != part))
+                near = near[np.unique(parts[near], return_index=True)[1]]  # one link joins a whole component
+                found += [(own, int(names[other])) for other in near]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    room = ["main", "row", "column"]
+    left = materialize(left.join(whole, "signature"))
+    return materialize(left.groupBy(*room).cogroup(
+        right.join(whole, "signature").groupBy(*room)).applyInArrow(compare, "a long, b long"))
 
 
 def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS,
