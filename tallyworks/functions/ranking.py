@@ -18,15 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.session import materialize, shared_dir
+from tallyworks.session import materialize
 
 DEFAULT_BUCKETS = None
 
-# Inputs with at most this many distinct values (or rows, for positions and running totals) are
-# numbered in one ordered pass: the size is checked first, so one task never holds more than
-# this. Larger inputs take the bucketed, range-partitioned route below.
-SMALL_INPUT_ROWS = 1_000_000
-
 
 def bucket_count(spark) -> int:
     """Value buckets per ranking: four per shuffle partition, so bucket size follows the data."""
@@ -49,19 +44,14 @@ def _bucketed_counts(df: DataFrame, value: Column, n_buckets: int | None,
     vals = (df.select(*keys, value.alias("_v"), *[c.alias(k) for k, c in sums.items()])
             .where(F.col("_v").isNotNull())
             .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"), *[F.sum(k).alias(k) for k in sums]))
-    # The distinct values are written once; the size check and every use below read them back.
     vals = materialize(vals)
-    if not shared_dir(df.sparkSession) or vals.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
-        # Few enough distinct values for one ordered pass: a single bucket, no sketch.
-        vals = vals.withColumn("_b", F.lit(0))
-    else:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        edges = vals.agg(F.percentile_approx("_v", probs, 1000).alias("_edges"))
-        # Merging sketch buffers can depend on the order tasks finish, so the bucket of every
-        # value is written once and the totals and ranks below agree on it.
-        vals = materialize(vals.crossJoin(F.broadcast(edges))
-                           .withColumn("_b", F.size(F.filter("_edges", lambda e: e <= F.col("_v"))))
-                           .drop("_edges"))
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    edges = vals.agg(F.percentile_approx("_v", probs, max(1000, 20 * n_buckets)).alias("_edges"))
+    # Merging sketch buffers can depend on the order tasks finish, so the bucket of every
+    # value is written once and the totals and ranks below agree on it.
+    vals = materialize(vals.crossJoin(F.broadcast(edges))
+                       .withColumn("_b", F.size(F.filter("_edges", lambda e: e <= F.col("_v"))))
+                       .drop("_edges"))
     names = ["_c", *sums]
     totals = vals.groupBy(*keys, "_b").agg(*[F.sum(k).alias(f"{k}_bt") for k in names])
     # One row per group and bucket: windows over at most n_buckets rows per group.
@@ -150,12 +140,6 @@ def with_global_position(df: DataFrame, order_cols: list[Column], out_col: str,
     a small prefix sum, so no task holds more than its range.
     """
     spark = df.sparkSession
-    # Written once, so the size check and the numbering read the same rows.
-    df = materialize(df)
-    if not shared_dir(spark) or df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
-        # A checked-small input (or no shared folder to pin the range numbering): one ordered
-        # window, exact, in a single task.
-        return df.withColumn(out_col, F.row_number().over(Window.orderBy(*order_cols)).cast("long"))
     if n_parts is None:
         n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
@@ -191,14 +175,6 @@ def with_running_totals(df: DataFrame, group_col: str, order_cols: list[str], su
     for name, col in sums.items():
         base = base.withColumn(f"_s_{name}", col)
     base = materialize(base)
-    if not shared_dir(spark) or base.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
-        # A checked-small input (or no shared folder to pin the range numbering): one window
-        # per group.
-        w = Window.partitionBy(group_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        out = base.withColumn("rows_before", F.coalesce(F.count(F.lit(1)).over(w), F.lit(0)).cast("long"))
-        for n in names:
-            out = out.withColumn(f"{n}_before", F.coalesce(F.sum(f"_s_{n}").over(w), F.lit(0)))
-        return out.drop(*[f"_s_{n}" for n in names])
     # Range bounds come from a sample seeded per execution, so the partition assignment is
     # written once and every use below reads the same one.
     ranged = materialize(base.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id()))

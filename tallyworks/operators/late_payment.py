@@ -44,12 +44,13 @@ def late_payment_labels(aged: DataFrame, late_days: int = LATE_DAYS, tol: float
 
 
 def invoice_features(labelled: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customer attributes, tenure (never negative) and calendar month."""
+    """Customer attributes, tenure (never negative, null if the signup date is) and calendar month."""
     master = customers.select("customer_id", "credit_rating", "customer_size", "industry", "region",
                               "signup_date")
     return (labelled.join(master, "customer_id", "left")
             .withColumn("customer_tenure_days",
-                        F.greatest(F.datediff("invoice_date", "signup_date"), F.lit(0)).cast("int"))
+                        F.when(F.col("signup_date").isNotNull(),
+                               F.greatest(F.datediff("invoice_date", "signup_date"), F.lit(0))).cast("int"))
             .withColumn("invoice_month", F.month("invoice_date").cast("int")))
 
 

@@ -66,7 +66,7 @@ def average_precision(scored: DataFrame) -> DataFrame:
     per = _per_score(scored, descending=True)
     tp = F.col("pos_before") + F.col("pos")
     fp = F.col("neg_before") + F.col("neg")
-    step = F.col("pos") / F.col("pos_total")
+    step = F.try_divide(F.col("pos"), F.col("pos_total"))
     precision = tp / (tp + fp)
     return per.agg(F.sum(step * precision).alias("_ap"), F.max("pos_total").alias("_p"),
                    F.max("neg_total").alias("_n")).select(

@@ -24,6 +24,8 @@ FEATURES = ["lag_1", "lag_2", "lag_4", "lag_8", "rolling_4", "rolling_8", "sin_w
 HORIZON = 8
 TEST_WEEKS = 16
 MIN_FEATURE_ROWS = 27
+# Weeks at the start of a series that only feed the lags of later ones.
+HISTORY_WEEKS = 8
 TARGETS = ("collections", "expenses")
 
 
@@ -66,6 +68,13 @@ def long_series(weekly: DataFrame, targets=TARGETS, keys=()) -> DataFrame:
     return stacked.select(*keys, "s.target", "week", "s.value")
 
 
+def require_history(series: DataFrame, keys=(), min_rows: int = MIN_FEATURE_ROWS) -> None:
+    """Fail if a series has fewer than ``min_rows`` feature rows, or if there is no series."""
+    weeks = series.groupBy(*keys, "target").count().agg(F.min("count")).first()[0]
+    if weeks is None or weeks - HISTORY_WEEKS < min_rows:
+        raise ValueError(f"too few weeks for a backtest: {weeks or 0}, needed {min_rows + HISTORY_WEEKS}")
+
+
 def lag_features(series: DataFrame, keys=()) -> DataFrame:
     """Lags 1, 2, 4, 8, means of the previous 4 and 8 values, ISO-week sine and cosine and a
     0-based trend index; the first eight weeks of each series are dropped."""
@@ -78,7 +87,7 @@ def lag_features(series: DataFrame, keys=()) -> DataFrame:
           .withColumn("rolling_8", F.avg("value").over(w.rowsBetween(-8, -1))))
     angle = F.lit(2 * math.pi) * F.weekofyear("week") / F.lit(52.0)
     return (df.withColumn("sin_week", F.sin(angle)).withColumn("cos_week", F.cos(angle))
-            .where(F.col("trend") >= 8)
+            .where(F.col("trend") >= HISTORY_WEEKS)
             .select(*part, "week", "value", *FEATURES[:-1], "trend"))
 
 

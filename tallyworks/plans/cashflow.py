@@ -43,6 +43,7 @@ def baseline_cash_forecast(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def _standin_errors(weekly: DataFrame) -> DataFrame:
+    ts.require_history(ts.long_series(weekly))
     featured = ts.holdout_rows(ts.lag_features(ts.long_series(weekly)))
     test = featured.where("is_test")
     return ts.backtest_errors(test, {"rolling_4_baseline": F.col("rolling_4"), "lag_1_standin": F.col("lag_1")})
@@ -110,6 +111,7 @@ def cash_flow_forecast_run(spark: SparkSession, ledger_dir: str, out: str | None
     root = output_root(spark, out)
     weekly = _weekly(spark, ledger_dir)
     long = ts.long_series(weekly)
+    ts.require_history(long)
     featured = ts.holdout_rows(ts.lag_features(long))
     boosted = materialize(ts.boosted_series(long))
     base_err = ts.backtest_errors(featured.where("is_test"), {"rolling_4_baseline": F.col("rolling_4")})

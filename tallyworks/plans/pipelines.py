@@ -12,6 +12,7 @@ Outputs go under ``out`` when given, else under ``<spark.checkpoint.dir>/tallywo
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +49,20 @@ def output_root(spark: SparkSession, out: str | None = None) -> str:
 
 
 # Bumped whenever the layout or meaning of stage outputs changes, so old runs are never read.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
+LEDGER_TABLES = ("customers", "invoices", "payments", "adjustments", "expenses", "budgets")
 
 
-def layer_name(stage: str, ledger_dir: str) -> str:
-    """Stage outputs are kept apart per ledger folder and output layout version."""
-    return f"{stage}-{LAYOUT_VERSION}-{hashlib.sha1(ledger_dir.encode()).hexdigest()[:10]}"
+def layer_name(stage: str, ledger_dir: str, tables: tuple[str, ...] = LEDGER_TABLES) -> str:
+    """Name of a stage's outputs for the present files of a ledger folder.
+
+    It changes with the path, size and modification time of the tables' files and with the layout
+    version, so a stage never takes up outputs of an earlier state of the ledger.
+    """
+    files = (SparkSession.active().read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{ledger_dir}/{{{','.join(tables)}}}.*"))
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{stage}-{LAYOUT_VERSION}-{hashlib.sha1(repr((ledger_dir, *state)).encode()).hexdigest()[:10]}"
 
 
 # --- validate, curate, analyse ---------------------------------------------------------------
@@ -116,8 +125,11 @@ def analytics_layer_build(spark: SparkSession, ledger_dir: str, as_of=None, out:
 
 
 def finance_batch_run(spark: SparkSession, ledger_dir: str, as_of=None, out: str | None = None) -> DataFrame:
-    """Validate, curate and analyse in one run; returns the KPI row for ``as_of``."""
-    root = output_root(spark, out)
+    """Validate, curate and analyse in one run; returns the KPI row for ``as_of``.
+
+    Each run has a folder of its own, so its steps never read another run's outputs.
+    """
+    root = f"{output_root(spark, out)}/finance-run-{uuid.uuid4().hex}"
     raw_validation_stage(spark, ledger_dir, root)
     curated_layer_build(spark, ledger_dir, root)
     analytics_layer_build(spark, ledger_dir, as_of, root)

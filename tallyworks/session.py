@@ -60,13 +60,12 @@ def materialize(df):
     Writes the rows once as a Parquet table in the shared ``spark.checkpoint.dir`` (it survives
     the loss of an executor and is computed exactly once, unlike an RDD checkpoint, which
     computes its input twice) and returns a plan that reads it back. Tables of one application
-    live under ``tallyworks-scratch/<application id>``. Without a shared folder the plan is
-    returned unchanged, to be recomputed deterministically by each action.
+    live under ``tallyworks-scratch/<application id>``. Fails if no shared folder is set.
     """
     spark = df.sparkSession
     folder = shared_dir(spark)
     if not folder:
-        return df
+        raise ValueError("no shared folder for intermediate tables: set spark.checkpoint.dir")
     path = f"{folder.rstrip('/')}/tallyworks-scratch/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

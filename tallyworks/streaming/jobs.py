@@ -29,9 +29,16 @@ from tallyworks.sources.ledger import _hadoop_fs, _write_text, read_raw_tables
 from tallyworks.streaming.tables import VersionedTable, ledger_stream
 
 
+#: Tables that a job does not stream, but looks rows up in.
+LOOKUPS = {"stream_payments": ("customers", "invoices", "adjustments"), "stream_invoices": ("customers",),
+           "stream_weekly_cash": ("customers", "invoices"), "stream_monthly_spend": ("budgets",)}
+
+
 def _paths(spark: SparkSession, ledger_dir: str, job: str, out: str | None) -> str:
+    """Folder of a job's state. It is a new one whenever a table changes that the job looks rows up
+    in, so that rows streamed earlier are applied to new invoices too."""
     from tallyworks.plans.pipelines import layer_name, output_root
-    return f"{output_root(spark, out)}/{layer_name(job, ledger_dir)}"
+    return f"{output_root(spark, out)}/{layer_name(job, ledger_dir, LOOKUPS[job])}"
 
 
 def _run(query) -> None:

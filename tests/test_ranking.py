@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 import pytest
 
-from tallyworks.functions import ranking
 from tallyworks.functions.columns import round_half_even
 from tallyworks.functions.ranking import (
     cumulative_by_value, exact_quantile, with_average_percent_rank, with_global_position,
@@ -16,14 +15,6 @@ from tallyworks.functions.ranking import (
 )
 
 
-@pytest.fixture(autouse=True, params=["single_pass", "bucketed"])
-def route(request, monkeypatch):
-    """Run every test on both routes: the checked-small single pass and the bucketed one."""
-    if request.param == "bucketed":
-        monkeypatch.setattr(ranking, "SMALL_INPUT_ROWS", 0)
-    return request.param
-
-
 def _values(spark, values):
     # Made-up values with heavy ties, a null, a negative and a zero.
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v double")
