@@ -21,7 +21,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from tallyworks.llm.words import span_hashes, text_buffers
 
 MARKER = "▁"
-SLICE_BYTES = 1 << 20
+#: Text and ids that a task works on at once; its memory is a few hundred bytes for each.
+SLICE_BYTES = 1 << 18
+SLICE_IDS = 1 << 17
 #: Solved units that a task keeps for later texts, about 10 MB; any others are solved again.
 REMEMBERED_UNITS = 300_000
 
@@ -235,19 +237,27 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
     rows = rows.drop(text_col)
     held = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
+    def texts_of(lists: pa.Array, offsets: np.ndarray) -> pa.Array:
+        ids = pa.compute.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False)
+        data, offsets = held.value.decode(ids, offsets)
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+        try:
+            texts = texts.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            texts = pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.large_string())
+        return pa.compute.if_else(lists.is_null(), None, texts).cast(pa.string())
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(ids_col)
-            flat = lists.flatten()
-            sizes = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy()
-            data, offsets = held.value.decode(pa.compute.fill_null(flat, -1).to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)]))
-            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
-            try:
-                texts = texts.cast(pa.large_string())
-            except pa.ArrowInvalid:
-                texts = pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.large_string())
-            texts = pa.compute.if_else(lists.is_null(), None, texts).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, text_col])
+            start = 0
+            while start < batch.num_rows:
+                sizes = pa.compute.fill_null(pa.compute.list_value_length(batch.column(ids_col).slice(start)), 0).to_numpy()
+                offsets = np.concatenate([[0], np.cumsum(sizes)])
+                count = max(1, int(np.searchsorted(offsets, SLICE_IDS, side="right")) - 1)
+                part = batch.slice(start, count)
+                yield pa.RecordBatch.from_arrays([*part.columns, texts_of(part.column(ids_col), offsets[:count + 1])],
+                                                 [*part.schema.names, text_col])
+                start += count
 
     return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField(text_col, StringType())]))
 
