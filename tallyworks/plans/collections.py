@@ -7,6 +7,8 @@ classifiers and feed the same policy operators.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def modelling_data(raw: dict[str, DataFrame], as_of=None) -> DataFrame:
     return materialize(lp.modelling_dataset(aged, raw["customers"]))
 
 
+def reporting_date(raw: dict[str, DataFrame]) -> dt.date | None:
+    """The date that modelling data is aged to by default: the latest trusted invoice's."""
+    return cur.curate(raw).reconciliation.agg(F.max("invoice_date")).first()[0]
+
+
 def _dataset(spark: SparkSession, ledger_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     raw = read_raw_tables(spark, ledger_dir, CURATION_TABLES)
     return modelling_data(raw), raw

@@ -26,7 +26,7 @@ from tallyworks.operators import late_payment as lp
 from tallyworks.operators import metrics as mt
 from tallyworks.operators import quality
 from tallyworks.operators import receivables as recv
-from tallyworks.plans.collections import modelling_data
+from tallyworks.plans.collections import modelling_data, reporting_date
 from tallyworks.plans.expenses import EXPENSE_REVIEW_COLUMNS, scored_expense_review
 from tallyworks.session import materialize, shared_dir
 from tallyworks.sources.ledger import (
@@ -166,7 +166,7 @@ def late_payment_model_training(spark: SparkSession, ledger_dir: str, out: str |
     chosen_name = chosen[0] if chosen else "logistic_regression"
     models[chosen_name].write().save(f"{writer.path}/model")
     writer.table("model_metrics", clf.model_metrics(predictions))
-    writer.summary("training_report", lp.training_report(split).withColumn(
+    writer.summary("training_report", lp.training_report(split, reporting_date(raw)).withColumn(
         "selected_model", F.lit(chosen_name)))
     writer.commit()
     return predictions
@@ -246,7 +246,7 @@ def late_payment_training_report(spark: SparkSession, ledger_dir: str, out: str
     preds = _stage_table(spark, ledger_dir, root, "late_payment_model", "holdout_predictions",
                          late_payment_model_training)
     chosen = preds.agg(F.max("selected_model").alias("selected_model"))
-    return lp.training_report(split).crossJoin(chosen)
+    return lp.training_report(split, reporting_date(raw)).crossJoin(chosen)
 
 
 def collection_threshold_sweep(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:

@@ -200,10 +200,9 @@ def star_schema_publish(spark: SparkSession, ledger_dir: str, out: str | None =
 
     root = pl.output_root(spark, out)
     # Running the analytics stage when needed also leaves a committed curated layer.
-    _stage_output(spark, ledger_dir, root, "analytics", "invoice_analytics", pl.analytics_layer_build)
+    analytics = _stage_output(spark, ledger_dir, root, "analytics", "invoice_analytics", pl.analytics_layer_build)
     curated = read_layer(spark, root, pl.layer_name("curated", ledger_dir), pl.CURATED_TABLES)
-    aged = recv.ar_aging(curated["invoice_reconciliation"], None).select(
-        *[c for c in star.FACT_INVOICE_COLUMNS])
+    aged = analytics.select(*star.FACT_INVOICE_COLUMNS)
     expenses = _stage_output(spark, ledger_dir, root, "expense_anomalies", "scored_expenses",
                              pl.expense_anomaly_review)
     preds = _stage_output(spark, ledger_dir, root, "late_payment_model", "holdout_predictions",
@@ -217,8 +216,8 @@ def star_schema_publish(spark: SparkSession, ledger_dir: str, out: str | None =
                                    "amount", "expense_risk_score", "vendor_ratio", "category_ratio",
                                    "department_ratio", "review_flag", "review_reason")
     dates = star.dim_date([aged.select("invoice_date"), aged.select("due_date"),
-                           aged.select("last_payment_date"), fact_expense.select("expense_date"),
-                           budget.select("month"), risk.select("invoice_date"), forecast.select("week")])
+                           analytics.select("first_payment_date"), aged.select("last_payment_date"),
+                           fact_expense.select("expense_date"), budget.select("month"), risk.select("invoice_date"), forecast.select("week")])
     checks = reduce(DataFrame.unionByName, [
         quality.key_violations(dim_c, ["customer_id"], "dim_customer"),
         quality.key_violations(aged, ["invoice_id"], "fact_invoice"),

@@ -3,8 +3,11 @@ related to customers."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tallyworks.operators import star
-from tallyworks.plans import ledger, reporting
+from tallyworks.plans import collections, ledger, reporting
+from tallyworks.sources.ledger import read_raw_tables
 
 from .conftest import ledger as ledger_path
 
@@ -51,3 +54,22 @@ def test_measures_by_month_cover_every_fact(spark):
     assert any(r.budget_amount is not None for r in rows.values())
     assert sum(r.total_invoice_value or 0 for r in rows.values()) == ledger.financial_kpis(
         spark, path).first().total_invoice_value
+
+
+def test_a_ratio_alone_and_counts_of_months_that_a_fact_lacks(spark):
+    # Made-up facts: a budget row in January only and an expense in February only.
+    budget = spark.createDataFrame([(dt.date(2025, 1, 1), 100.0, 150.0, "OVER_BUDGET")],
+                                   "month date, budget_amount double, actual_expense double, budget_status string")
+    expense = spark.createDataFrame([(dt.date(2025, 2, 3), 10.0, True)],
+                                    "expense_date date, amount double, review_flag boolean")
+    dates = star.dim_date([budget.select("month"), expense.select("expense_date")])
+    made = star.Star(None, dates, {"budget": budget, "expense": expense})
+    assert star.evaluate_measures(made, ["budget_variance_pct"]).first()[0] == 0.5
+    counts = star.evaluate_measures(made, ["over_budget_months", "review_queue_count"], by=["year_month"])
+    assert {tuple(row) for row in counts.collect()} == {("2025-01", 1, 0), ("2025-02", 0, 1)}
+
+
+def test_latest_trusted_invoice_sets_the_reporting_date(spark):
+    path = ledger_path("sf0.001")
+    raw = read_raw_tables(spark, path, collections.CURATION_TABLES)
+    assert collections.reporting_date(raw) == ledger.invoice_analytics(spark, path).first().as_of_date
