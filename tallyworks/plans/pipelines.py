@@ -49,7 +49,7 @@ def output_root(spark: SparkSession, out: str | None = None) -> str:
 
 
 # Bumped whenever the layout or meaning of stage outputs changes, so old runs are never read.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 LEDGER_TABLES = ("customers", "invoices", "payments", "adjustments", "expenses", "budgets")
 
 

@@ -217,7 +217,8 @@ def star_schema_publish(spark: SparkSession, ledger_dir: str, out: str | None =
                                    "department_ratio", "review_flag", "review_reason")
     dates = star.dim_date([aged.select("invoice_date"), aged.select("due_date"),
                            analytics.select("first_payment_date"), aged.select("last_payment_date"),
-                           fact_expense.select("expense_date"), budget.select("month"), risk.select("invoice_date"), forecast.select("week")])
+                           fact_expense.select("expense_date"), budget.select("month"),
+                           risk.select("invoice_date"), forecast.select("week")])
     checks = reduce(DataFrame.unionByName, [
         quality.key_violations(dim_c, ["customer_id"], "dim_customer"),
         quality.key_violations(aged, ["invoice_id"], "fact_invoice"),
