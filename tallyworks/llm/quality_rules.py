@@ -1,14 +1,17 @@
 """Reject low-quality documents by rules whose cutoffs carry a statistical guarantee.
 
 Every rule rejects documents with too large a share of something: symbols, repeated lines or
-repeated phrases. Its cutoff is chosen on labelled documents: the lowest candidate for which an
-exact binomial test shows that good documents are hardly ever rejected. The tests of all strata,
-rules and candidates share one error probability (Bonferroni).
+repeated phrases. The cutoffs are chosen on labelled documents. They are lowered step by step in an
+order fixed beforehand, as long as an exact binomial test shows that all rules together hardly ever
+reject a good document. A fixed order needs no correction for the number of steps; only the strata
+and the orders tried in each share one error probability (Bonferroni).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.session import materialize
@@ -70,31 +73,52 @@ def at_most(successes: Column, trials: Column, probability: float) -> Column:
         lambda a: a.total)
 
 
+def strata_alone(labelled: DataFrame, stratum: str, good: str, false_rejections: float = FALSE_REJECTIONS,
+                 risk: float = RISK) -> list[str]:
+    """Strata with enough good documents for cutoffs of their own, while one more test is left for all others."""
+    def fewest(strata: int) -> float:
+        return math.log(risk / (strata * len(RULES))) / math.log1p(-false_rejections)
+
+    sizes = labelled.where(good).groupBy(stratum).count().where(F.col("count") >= fewest(1)).collect()
+    sizes.sort(key=lambda row: (-row["count"], row[stratum]))
+    return [row[stratum] for place, row in enumerate(sizes) if row["count"] >= fewest(place + 2)]
+
+
 def safe_cutoffs(measured: DataFrame, stratum: str, good: str, false_rejections: float = FALSE_REJECTIONS,
                  risk: float = RISK) -> DataFrame:
-    """Lowest safe cutoff of each rule in each stratum: ``stratum`` and one column for each rule.
+    """Lowest safe cutoffs in each stratum: ``stratum`` and one column for each rule.
 
     ``measured`` holds labelled documents with their measures; ``good`` is a boolean column. With
-    probability ``1 - risk``, all cutoffs hold at once, and the rules together reject no more
-    than ``false_rejections`` of a stratum's good documents. A cutoff is null where the labelled
-    documents are too few to show that.
+    probability ``1 - risk``, the rules together reject no more than ``false_rejections`` of the
+    good documents of any stratum. Each rule leads one order: its cutoff is lowered to the end
+    first, then those of the others in step. The order that catches most of the documents that are
+    not good decides. A cutoff is null where the labelled documents do not show it to be safe.
     """
-    each = false_rejections / len(RULES)
-    rejected = [F.sum((_share(rule) > cutoff).cast("long")).alias(f"{rule}_{i}")
-                for rule in RULES for i, cutoff in enumerate(CUTOFFS)]
-    counts = measured.where(good).groupBy(stratum).agg(F.count("*").alias("n"), *rejected)
-    tests = counts.select(F.count("*").alias("tests")).select(F.greatest("tests", F.lit(1)) * len(rejected))
+    steps, cutoffs = len(CUTOFFS), F.array(*map(F.lit, CUTOFFS))
+    shares = measured.select(stratum, F.col(good).alias("good"), *(
+        F.size(F.filter(cutoffs, lambda c: _share(rule) > c)).alias(rule) for rule in RULES))
+
+    def first_rejected(leader: str) -> Column:
+        others = F.greatest(*(F.col(rule) for rule in RULES if rule != leader))
+        return F.when(F.col(leader) > 0, steps - F.col(leader)).otherwise(2 * steps - others)
+
+    orders = F.explode(F.array(*(F.struct(F.lit(rule).alias("leader"), first_rejected(rule).alias("step")) for rule in RULES)))
+    counts = shares.select(stratum, "good", orders.alias("at")).groupBy(stratum, "at.leader", "at.step").agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    order = Window.partitionBy(stratum, "leader")
+    tested = counts.select(stratum, "leader", "step", F.sum("good").over(order).alias("n"),
+                           F.sum("good").over(order.orderBy("step")).alias("k"), F.sum("bad").over(order.orderBy("step")).alias("caught"))
+    strata = measured.where(good).select(stratum).distinct().select((F.greatest(F.count("*"), F.lit(1)) * len(RULES)).alias("tests"))
     allowed = F.lit(risk) / F.col("tests")
-    counts = counts.crossJoin(F.broadcast(tests.toDF("tests")))
-
-    def lowest(rule: str) -> Column:
-        candidates = F.array(*(F.struct(F.lit(cutoff).alias("cutoff"), F.col(f"{rule}_{i}").alias("k"))
-                               for i, cutoff in enumerate(CUTOFFS)))
-        safe = F.filter(candidates, lambda c: F.when(
-            c.k < F.col("n") * each, at_most(c.k, F.col("n"), each) <= allowed).otherwise(False))
-        return F.array_min(F.transform(safe, lambda c: c.cutoff)).alias(rule)
-
-    return counts.select(stratum, *map(lowest, RULES))
+    safe = F.when(F.col("k") < F.col("n") * false_rejections, at_most(F.col("k"), F.col("n"), false_rejections) <= allowed).otherwise(False)
+    enough = F.col("n") * math.log1p(-false_rejections) <= F.log(allowed)
+    ends = tested.crossJoin(F.broadcast(strata)).withColumns({"safe": safe, "enough": enough}).groupBy(stratum, "leader").agg(
+        F.when(F.first("enough"), F.coalesce(F.min(F.when(~F.col("safe"), F.col("step"))), F.lit(2 * steps))).otherwise(0).alias("end"),
+        F.coalesce(F.max(F.when(F.col("safe"), F.col("caught"))), F.lit(0)).alias("caught"))
+    best = ends.groupBy(stratum).agg(F.max(F.struct("caught", "end", "leader")).alias("best"))
+    return best.select(stratum, *(
+        F.get(cutoffs, F.when(F.col("best.leader") == rule, steps - F.least("best.end", F.lit(steps))).otherwise(2 * steps - F.col("best.end"))).alias(rule)
+        for rule in RULES))
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -104,18 +128,21 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     ``labels`` has the id and ``quality`` (1 for good); of several labels of one document, the
     best counts, and null labels are ignored. A document fails the base rules (``base_failed``)
     with fewer than 50 words, or if repeated phrases cover over half of them. The others are
-    judged by the cutoffs of their stratum; a null stratum is one of its own, and where labels
-    are too few, no further document is rejected. A null text fails as an empty one.
+    judged by the cutoffs of their stratum; a null stratum is one of its own. Strata with too few
+    labels share cutoffs that are safe for all of them taken together; if even these labels are too
+    few, no further document of theirs is rejected. A null text fails as an empty one.
     """
     measured = text_measures(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
                                          F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"))).drop("text")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = materialize(measured.withColumn("base_failed", failed))
     known = labels.where("quality is not null").groupBy(F.col(id_col).alias("doc_id")).agg((F.max("quality") == 1).alias("good"))
-    cutoffs = safe_cutoffs(measured.where("not base_failed").join(known, "doc_id"), "stratum", "good")
+    labelled = measured.where("not base_failed").join(known, "doc_id")
+    group = F.when(F.col("stratum").isin(strata_alone(labelled, "stratum", "good")), F.col("stratum"))
+    cutoffs = safe_cutoffs(labelled.withColumn("group", group), "group", "good").alias("cutoffs")
     over = [F.coalesce(_share(rule) > F.col(f"cutoffs.{rule}"), F.lit(False)) for rule in RULES]
     within = ~(over[0] | over[1] | over[2])
-    return measured.join(cutoffs.alias("cutoffs"), "stratum", "left").select(
+    return measured.join(cutoffs, group.eqNullSafe(F.col("cutoffs.group")), "left").select(
         *measured.columns, (~F.col("base_failed") & within).alias("kept"))
 
 
