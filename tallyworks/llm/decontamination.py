@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.words import Words, all_words, mix, word_slices
 
-#: Positions that count are 1. Each mask survives other replacements than the next.
-MASKS = ("1110110111", "1101101111", "1011111011")
+#: Positions that count are 1. Whichever words are replaced, every stretch that is a match holds at least one seed.
+MASKS = ("1111011", "110010111", "1110100011", "10101111", "110000100111", "11011101", "1110001101", "110011000011")
 #: A match needs a stretch of so many words (or the whole item, if shorter) with so many equal.
 STRETCH_WORDS = 13
 EQUAL_PERCENT = 75
 #: Benchmark items that are held in memory at once; larger benchmarks take several passes.
 ITEMS_AT_ONCE = 50_000
+#: Items of fewer words match nothing, or only as a whole.
 SHORTEST_ITEM = 5
+SHORTEST_SEEDED = 10
+#: Places that are compared at once.
+PLACES_AT_ONCE = 1 << 20
 _FILTER_BITS = np.uint64(20)
 _CODES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -39,6 +43,21 @@ def _seeds(words: Words, mask: str) -> tuple[np.ndarray, np.ndarray]:
     return inside, mix(hashes[inside])
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _portions(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut ranges into runs of about ``PLACES_AT_ONCE`` numbers."""
+    total, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        before = total[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(total, before + PLACES_AT_ONCE, side="right")))
+        yield slice(start, stop)
+        start = stop
+
+
 def _longest(equal: np.ndarray, least: int) -> tuple[int, int, int]:
     """Start, length and equal words of the longest stretch that is equal enough, or zeros.
 
@@ -64,7 +83,7 @@ class Benchmark:
         self.words = all_words(pa.array(texts, pa.string()), lower=True)
         counts = self.words.counts()
         # Items too short for the masks are looked up as a whole.
-        whole = sorted({int(n) for n in counts if SHORTEST_ITEM <= n < len(MASKS[0])})
+        whole = sorted({int(n) for n in counts if SHORTEST_ITEM <= n < SHORTEST_SEEDED})
         self.masks = [*MASKS, *("1" * n for n in whole)]
         self.seeds = []
         owner = self.words.text_of_word()
@@ -79,21 +98,37 @@ class Benchmark:
             self.seeds.append((hashes[order], place[order], known))
         self.owner = owner
 
+    def _alike(self, words: Words, laid: np.ndarray) -> np.ndarray:
+        """Distinct (text, item, begin) with enough equal words for a match, wherever these lie."""
+        order = np.lexsort(laid.T)
+        laid = laid[order]
+        laid = laid[np.concatenate([[True], (laid[1:] != laid[:-1]).any(axis=1)])]
+        text, item, begin = laid.T
+        first, last = self.words.first[item], self.words.first[item + 1]
+        start, stop = np.maximum(begin, words.first[text]), np.minimum(begin + last - first, words.first[text + 1])
+        same = np.zeros(len(laid), dtype=np.int64)
+        for part in _portions(stop - start):
+            sizes = (stop - start)[part]
+            equal = words.hashes[_ranges(start[part], sizes)] == self.words.hashes[_ranges((first + start - begin)[part], sizes)]
+            same[part] = np.add.reduceat(equal, np.cumsum(sizes) - sizes, dtype=np.int64)
+        return laid[100 * same >= EQUAL_PERCENT * np.minimum(STRETCH_WORDS, last - first)]
+
     def matches(self, words: Words) -> list[tuple[int, int, int, int, int]]:
         """(text, item id, first word, words, equal words) of the longest match of each pair."""
-        laid = set()
+        laid = [np.zeros((0, 3), dtype=np.int64)]
         texts = words.text_of_word()
         for mask, (known, places, some) in zip(self.masks, self.seeds):
             at, hashes = _seeds(words, mask)
             likely = some[hashes >> (np.uint64(64) - _FILTER_BITS)]
             at, hashes = at[likely], hashes[likely]
             low, high = np.searchsorted(known, hashes), np.searchsorted(known, hashes, side="right")
-            for word, a, b in zip(at[low < high].tolist(), low[low < high].tolist(), high[low < high].tolist()):
-                for place in places[a:b].tolist():
-                    item = int(self.owner[place])
-                    laid.add((int(texts[word]), item, word - (place - int(self.words.first[item]))))
+            at, low, sizes = at[low < high], low[low < high], (high - low)[low < high]
+            for part in _portions(sizes):
+                word, place = np.repeat(at[part], sizes[part]), places[_ranges(low[part], sizes[part])]
+                item = self.owner[place]
+                laid.append(self._alike(words, np.stack([texts[word], item, word - place + self.words.first[item]], axis=1)))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, item, begin in laid:
+        for text, item, begin in set(map(tuple, np.concatenate(laid).tolist())):
             first, last = int(self.words.first[item]), int(self.words.first[item + 1])
             start, stop = max(begin, int(words.first[text])), min(begin + last - first, int(words.first[text + 1]))
             equal = words.hashes[start:stop] == self.words.hashes[first + start - begin:first + stop - begin]
@@ -108,7 +143,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id, item_id, first_word, n_words,
     n_equal`` for the longest stretch of each pair; A-Z match a-z. Null texts and items of fewer
-    than five words match nothing, and items shorter than a seed must occur unchanged. Repeated
+    than five words match nothing, and items of five to nine words must occur unchanged. Repeated
     items with one id and text count once.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
