@@ -18,8 +18,14 @@ from tallyworks.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, and correct the language of the others."""
-    found = predict_languages(docs, model_of(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without a recognisable language, and correct the language of the others.
+
+    Where no labels teach the model a language, only documents without a letter are dropped.
+    """
+    model = model_of(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
