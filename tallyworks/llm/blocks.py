@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 BLOCK = "_block"
 ORDER = "_order"
 LAST_ID = 2**63 - 1
+#: Ranges of ids that the driver looks at, whatever the size of the table.
+RANGES = 1000
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -33,25 +35,49 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def _runs_of_blocks(sizes: list[int], block_bytes: int) -> tuple[list[tuple[int, int]], int]:
+    """First block of each range of ids and how many blocks it fills, and the number of all blocks.
+
+    Small neighbouring ranges share a block, and a large one is cut into several.
+    """
+    runs, blocks, held = [], 0, 0
+    for size in sizes:
+        if blocks == 0 or held + size > block_bytes:
+            parts = max(1, -(-size // block_bytes))
+            runs.append((blocks, parts))
+            blocks += parts
+            held = size if parts == 1 else block_bytes
+        else:
+            runs.append((blocks - 1, 1))
+            held += size
+    return runs, blocks
+
+
 def text_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> tuple[DataFrame, int]:
     """Add the block of each document, so that a smaller id never lies in a later block.
 
-    Returns the documents, partitioned by block, and the number of blocks. A null id counts as
-    the largest one.
+    Returns the documents, partitioned by block, and the number of blocks. Blocks hold about
+    ``block_bytes`` of text: the driver sees the bytes of at most :data:`RANGES` ranges of ids,
+    and larger ranges are cut at equal steps between their lowest and highest id. A null id
+    counts as the largest one, and rows with one id share a block.
     """
     held = docs.withColumn(ORDER, F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)))
-    size = held.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    blocks = max(1, math.ceil(size / block_bytes))
-    cuts = []
-    if blocks > 1:
-        shares = [i / blocks for i in range(1, blocks)]
-        cuts = held.agg(F.percentile_approx(ORDER, shares, max(10_000, 20 * blocks))).first()[0] or []
-    splits = [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
-    if len(splits) == 2:
+    size, cuts = held.agg(F.sum(F.octet_length(text_col)), F.percentile_approx(
+        ORDER, [i / RANGES for i in range(1, RANGES)], 10 * RANGES)).first()
+    if (size or 0) <= block_bytes:
         return held.withColumn(BLOCK, F.lit(0)).repartition(1, BLOCK), 1
-    number = Bucketizer(splits=splits, inputCol="_place", outputCol=BLOCK)
-    dealt = number.transform(held.withColumn("_place", F.col(ORDER).cast("double"))).drop("_place")
-    return dealt.withColumn(BLOCK, F.col(BLOCK).cast("int")).repartition(len(splits) - 1, BLOCK), len(splits) - 1
+    splits = [-math.inf, *sorted({float(c) for c in cuts}), math.inf]
+    ranged = (Bucketizer(splits=splits, inputCol="_place", outputCol="_range")
+              .transform(held.withColumn("_place", F.col(ORDER).cast("double"))).drop("_place"))
+    ranges = sorted(ranged.groupBy("_range").agg(
+        F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0)), F.min(ORDER), F.max(ORDER)).collect())
+    runs, blocks = _runs_of_blocks([row[1] for row in ranges], block_bytes)
+    table = docs.sparkSession.createDataFrame(
+        [(row[0], first, parts, row[2], (row[3] - row[2] + 1) / parts) for row, (first, parts) in zip(ranges, runs)],
+        "_range double, _first int, _parts int, _lowest long, _step double")
+    within = F.least(F.floor((F.col(ORDER).cast("double") - F.col("_lowest")) / F.col("_step")), F.col("_parts") - 1)
+    dealt = ranged.join(F.broadcast(table), "_range").withColumn(BLOCK, (F.col("_first") + within).cast("int"))
+    return dealt.select(*held.columns, BLOCK).repartition(blocks, BLOCK), blocks
 
 
 def ask(dealt: DataFrame, blocks: int, items: Callable[[pa.Table], np.ndarray],

@@ -21,7 +21,8 @@ from tallyworks.llm.words import Words, all_words
 
 WINDOW_WORDS = 13
 BLOCK_BYTES = 4 << 20
-AUTOMATON_PASSAGES = 100_000
+#: Passages in one automaton; with 13 words each, it takes about 30 MB.
+AUTOMATON_PASSAGES = 20_000
 
 
 def _in_earlier_block(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
