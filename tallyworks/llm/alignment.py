@@ -30,6 +30,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 #: Characters that are encoded at once, and tokens that are aligned at once.
 SLICE_CHARS = 1 << 18
 SLICE_TOKENS = 1 << 19
+#: Bytes of token ids that a task passes on at once.
+PASSED_BYTES = 1 << 22
 #: Count vectors that one task sums, and how often the sums are summed again: enough for a million tasks.
 FAN_IN = 32
 TREE_LEVELS = 4
@@ -42,6 +44,11 @@ def _byte_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
+def _id_type(size: int) -> type:
+    """The number type that stores ids of a vocabulary of this size."""
+    return np.uint16 if size <= 2**16 else np.uint32
+
+
 @dataclass
 class TokenizerPair:
     """A byte-level BPE tokenizer (A) and a SentencePiece model (B), with the bytes of their tokens."""
@@ -108,7 +115,7 @@ class TokenizerPair:
 
 def encode_both(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_id", text_col: str = "text",
                 slice_chars: int = SLICE_CHARS) -> DataFrame:
-    """Token ids of each text by both tokenizers: ``id_col``, ``a`` and ``b``, as 32-bit numbers in a row.
+    """Token ids of each text by both tokenizers: ``id_col``, ``a`` and ``b``, as numbers of 16 or 32 bits in a row.
 
     A null or empty text has no tokens, and neither has one whose tokens spell other bytes than
     its own with a space before it. Repeated rows each stay; other columns are not read.
@@ -118,18 +125,24 @@ def encode_both(docs: DataFrame, tokenizers: TokenizerPair, id_col: str = "doc_i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = held.value
-        of_a, of_b = (spelt.__getitem__ for spelt in pair.token_bytes())
+        spelt = pair.token_bytes()
+        of_a, of_b = (tokens.__getitem__ for tokens in spelt)
         for batch in batches:
             found: tuple[list, list] = ([], [])
-            for text in batch.column(1):
+            start, size = 0, 0
+            for row, text in enumerate(batch.column(1), 1):
                 text = text.as_py() or ""
                 a, b = (np.concatenate(ids) if ids else np.zeros(0, np.uint32) for ids in pair.encode(text, slice_chars))
                 data = (" " + text).encode()
                 exact = b"".join(map(of_a, a.tolist())) == data == b"".join(map(of_b, b.tolist()))
-                for column, ids in zip(found, (a, b)):
-                    column.append(ids.tobytes() if exact else b"")
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(column, pa.binary()) for column in found)],
-                                             [id_col, "a", "b"])
+                for column, ids, tokens in zip(found, (a, b), spelt):
+                    column.append(ids.astype(_id_type(len(tokens))).tobytes() if exact else b"")
+                    size += len(column[-1])
+                if size > PASSED_BYTES or row == len(batch):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(start, row - start), *(pa.array(column, pa.binary()) for column in found)],
+                        [id_col, "a", "b"])
+                    found, start, size = ([], []), row, 0
 
     return docs.select(id_col, text_col).mapInArrow(encode, schema)
 
@@ -206,12 +219,15 @@ class Aligned:
 
 def _aligned(batch: pa.RecordBatch, table: LinkTable) -> Iterator[tuple[int, int, Aligned]]:
     """Runs of whole texts of about :data:`SLICE_TOKENS` tokens: from row, to row, their links."""
-    flat, first = zip(*((data, offsets // 4) for data, offsets in map(text_buffers, (batch.column("a"), batch.column("b")))))
+    kinds = [np.dtype(_id_type(len(size))) for size in table.sizes]
+    flat, first = zip(*((data, offsets // kind.itemsize) for kind, (data, offsets) in
+                        zip(kinds, (text_buffers(batch.column(name)) for name in ("a", "b")))))
     start = 0
     while start < batch.num_rows:
         stop = int(np.searchsorted(first[0], first[0][start] + SLICE_TOKENS, side="right")) - 1
         stop = max(start + 1, stop)
-        ids = tuple(data[4 * at[start]:4 * at[stop]].view(np.uint32).astype(np.int64) for data, at in zip(flat, first))
+        ids = tuple(data[kind.itemsize * at[start]:kind.itemsize * at[stop]].view(kind).astype(np.int64)
+                    for data, at, kind in zip(flat, first, kinds))
         upto = [np.cumsum(size[of]) for size, of in zip(table.sizes, ids)]
         marks = np.zeros((2, int(upto[0][-1]) + 1 if len(upto[0]) else 1), dtype=bool)
         marks[0, upto[0]] = marks[1, upto[1]] = True
