@@ -67,6 +67,27 @@ def prior_history_features(df: DataFrame) -> DataFrame:
             .drop("rows_before", "late_before"))
 
 
+def open_invoice_features(aged: DataFrame, dataset: DataFrame, customers: DataFrame, late_days: int = LATE_DAYS,
+                          tol: float = TOLERANCE) -> DataFrame:
+    """The features of invoices that are open and not yet ``late_days`` past due, so not labelled.
+
+    History comes from the customer's labelled invoices in ``dataset`` that are earlier in
+    (invoice_date, invoice_id) order. Both kinds of rows take one pass of running totals, in which
+    only the labelled ones count.
+    """
+    waiting = aged.where((F.col("positive_outstanding_amount") > tol) & (F.col("due_date") > F.date_sub("as_of_date", late_days)))
+    key = ["customer_id", "invoice_date", "invoice_id"]
+    rows = (dataset.select(*key, F.lit(1).alias("known"), F.col("late_30_days").alias("late"))
+            .unionByName(waiting.select(*key, F.lit(0).alias("known"), F.lit(0).alias("late"))))
+    history = with_running_totals(rows, "customer_id", ["invoice_date", "invoice_id"],
+                                  {"known": F.col("known").cast("long"), "late": F.col("late").cast("long")})
+    count = F.col("known_before")
+    history = history.where("known = 0").select(
+        "invoice_id", count.alias("prior_invoice_count"),
+        F.when(count > 0, F.col("late_before").cast("double") / count).otherwise(0.0).alias("prior_late_rate"))
+    return invoice_features(waiting, customers).join(history, "invoice_id")
+
+
 def modelling_dataset(aged: DataFrame, customers: DataFrame) -> DataFrame:
     """Labelled matured invoices with ten features."""
     labelled = late_payment_labels(aged)

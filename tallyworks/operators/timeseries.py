@@ -92,9 +92,13 @@ def lag_features(series: DataFrame, keys=()) -> DataFrame:
 
 
 def baseline_forecast(series: DataFrame, keys=(), horizon: int = HORIZON, window: int = 4) -> DataFrame:
-    """Recursive mean of the last ``window`` values (earlier forecasts included, unrounded),
-    floored at 0. Returns ``(keys..., target, horizon, week, forecast)`` with the forecast
-    rounded half-even to cents."""
+    """:func:`baseline_path` with the forecast rounded half-even to cents."""
+    return baseline_path(series, keys, horizon, window).withColumn("forecast", money(round_half_even(F.col("forecast"), 2)))
+
+
+def baseline_path(series: DataFrame, keys=(), horizon: int = HORIZON, window: int = 4) -> DataFrame:
+    """Recursive mean of the last ``window`` values (earlier forecasts included), floored at 0:
+    ``(keys..., target, horizon, week, forecast)``, unrounded."""
     part = [*keys, "target"]
     hist = series.groupBy(*part).agg(
         F.max("week").alias("_last"),
@@ -118,7 +122,7 @@ def baseline_forecast(series: DataFrame, keys=(), horizon: int = HORIZON, window
     return (hist.select(*part, "_last", F.posexplode(run).alias("_i", "_f"))
             .select(*part, (F.col("_i") + 1).cast("int").alias("horizon"),
                     F.date_add("_last", (F.col("_i") + 1) * 7).alias("week"),
-                    money(round_half_even(F.col("_f"), 2)).alias("forecast")))
+                    F.col("_f").alias("forecast")))
 
 
 def wide_forecast(long_fc: DataFrame, value_col: str = "forecast") -> DataFrame:
@@ -240,3 +244,63 @@ def boosted_series(series: DataFrame, keys=(), horizon: int = HORIZON, test_week
         return frame[[f.name for f in schema.fields]]
 
     return series.groupBy(*part).applyInPandas(run, schema)
+
+
+def boosted_path(series: DataFrame, keys=(), horizon: int = HORIZON) -> DataFrame:
+    """As :func:`baseline_path`, by a boosted model fitted on all of each series."""
+    return boosted_series(series, keys, horizon, backtest=False).where(F.col("kind") == "forecast").select(
+        *keys, "target", "horizon", "week", F.col("prediction").alias("forecast"))
+
+
+# --- methods by name, and how far off they were --------------------------------------------------
+
+METHODS = {"rolling_4_baseline": baseline_path, "gradient_boosting": boosted_path}
+
+
+def require_methods(methods: dict[str, str]) -> None:
+    """Fail for a method name that is not exactly one of :data:`METHODS`, and tell it."""
+    for target, method in methods.items():
+        if method not in METHODS:
+            raise ValueError(f"unknown forecast method for {target}: {method!r}; known are {', '.join(METHODS)}")
+
+
+def forecast_by_method(series: DataFrame, methods: dict[str, str], horizon: int = HORIZON) -> DataFrame:
+    """Forecast each target by the method that ``methods`` names for it, rounded half-even to cents."""
+    require_methods(methods)
+    paths = [METHODS[method](series.where(F.col("target") == target), horizon=horizon) for target, method in methods.items()]
+    found = paths[0]
+    for path in paths[1:]:
+        found = found.unionByName(path)
+    return found.withColumn("forecast", money(round_half_even(F.col("forecast"), 2)))
+
+
+def known_at_origins(series: DataFrame, horizon: int = HORIZON, min_weeks: int = MIN_FEATURE_ROWS + HISTORY_WEEKS) -> DataFrame:
+    """Each series as it was known at every past week, with that week as ``origin``.
+
+    An origin has at least ``min_weeks`` weeks up to and including it, and ``horizon`` weeks after
+    it. The rows grow with the square of the weeks, which the calendar bounds.
+    """
+    weeks = Window.partitionBy("target")
+    numbered = (series.withColumn("_number", F.row_number().over(weeks.orderBy("week")))
+                .withColumn("_weeks", F.count("*").over(weeks)))
+    origins = numbered.where((F.col("_number") >= min_weeks) & (F.col("_number") + horizon <= F.col("_weeks"))).select(
+        "target", F.col("week").alias("origin"))
+    return series.join(F.broadcast(origins), "target").where("week <= origin")
+
+
+def forecast_ranges(series: DataFrame, past_errors: dict[str, DataFrame], lower: float = 0.1, upper: float = 0.9) -> DataFrame:
+    """The baseline forecast with the range that its own past errors give it, one row per target and horizon.
+
+    ``past_errors`` has, by method, ``target, horizon, error`` from every origin; the errors
+    (actual less forecast) of one horizon are as many as there were origins.
+    """
+    error = F.col("error")
+    base = past_errors["rolling_4_baseline"].groupBy("target", "horizon").agg(
+        F.count("*").alias("origin_count"), F.avg(F.abs(error)).alias("baseline_mae"),
+        F.percentile(error, lower).alias("_low"), F.percentile(error, upper).alias("_high"))
+    boosted = past_errors["gradient_boosting"].groupBy("target", "horizon").agg(F.avg(F.abs(error)).alias("boosted_mae"))
+    forecast = F.col("forecast").cast("double")
+    return baseline_forecast(series).join(base, ["target", "horizon"]).join(boosted, ["target", "horizon"]).select(
+        "target", "horizon", "week", "origin_count", "baseline_mae", "boosted_mae", forecast.alias("forecast"),
+        F.greatest(forecast + F.col("_low"), F.lit(0.0)).alias("lower_80"),
+        F.greatest(forecast + F.col("_high"), F.lit(0.0)).alias("upper_80"))

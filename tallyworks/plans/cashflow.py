@@ -103,6 +103,33 @@ def cash_outlook_baseline(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return cash_outlook(_baseline(_weekly(spark, ledger_dir)))
 
 
+def named_method_cash_forecast(spark: SparkSession, ledger_dir: str, collections_method: str = "rolling_4_baseline",
+                               expenses_method: str = "gradient_boosting") -> DataFrame:
+    """Eight weeks of cash by the method a planner names for each target; unknown names fail."""
+    methods = {"collections": collections_method, "expenses": expenses_method}
+    ts.require_methods(methods)
+    forecast = ts.wide_forecast(ts.forecast_by_method(ts.long_series(_weekly(spark, ledger_dir)), methods))
+    return forecast.select("week", F.lit(collections_method).alias("collections_method"),
+                           F.lit(expenses_method).alias("expenses_method"),
+                           "forecast_collections", "forecast_expenses", "forecast_net_cash_flow")
+
+
+def cash_forecast_uncertainty(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """How far off both methods were from every past week, and an 80 percent range for the baseline outlook.
+
+    Every series as known at a past week is a group of its own, so the models are fitted side by
+    side. Fails if the ledger is too short for a single past forecast.
+    """
+    series = ts.long_series(_weekly(spark, ledger_dir))
+    known = materialize(ts.known_at_origins(series))
+    if known.isEmpty():
+        raise ValueError("too few weeks for a forecast from a past week")
+    actual = series.select("target", "week", "value")
+    errors = {name: materialize(path(known, keys=("origin",)).join(actual, ["target", "week"]).select(
+        "target", "horizon", (F.col("value") - F.col("forecast")).alias("error"))) for name, path in ts.METHODS.items()}
+    return ts.forecast_ranges(series, errors)
+
+
 def cash_flow_forecast_run(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
     """Backtest a boosted model against the four-week baseline per target, choose each target's
     method, forecast eight weeks; writes errors, choices, forecast and summary."""

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from tallyworks.plans.collections import modelling_data, reporting_date
 from tallyworks.plans.expenses import EXPENSE_REVIEW_COLUMNS, scored_expense_review
 from tallyworks.session import materialize, shared_dir
 from tallyworks.sources.ledger import (
-    LayerWriter, MissingTableError, read_layer, read_raw_tables, read_table,
+    LayerWriter, MissingTableError, latest_attempt, read_layer, read_raw_tables, read_table,
 )
 
 CURATED_TABLES = ("invoice_duplicates", "invoices_quarantine", "invoices_trusted", "payments_applied",
@@ -180,6 +181,21 @@ def _predictions(spark: SparkSession, ledger_dir: str, root: str) -> DataFrame:
         return late_payment_model_training(spark, ledger_dir, root)
 
 
+def open_invoice_risk_scoring(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
+    """Score the open invoices that are not yet seriously late with the saved model, riskiest first.
+
+    The fitted pipeline, its preprocessing and the modelling dataset are those of the newest
+    training run of this ledger; without one, training runs first.
+    """
+    root = output_root(spark, out)
+    predictions = _predictions(spark, ledger_dir, root)
+    run = latest_attempt(spark, root, layer_name("late_payment_model", ledger_dir))
+    raw = read_raw_tables(spark, ledger_dir, ("customers", "invoices", "payments", "adjustments"))
+    features = lp.open_invoice_features(recv.ar_aging(cur.curate(raw).reconciliation),
+                                        spark.read.parquet(f"{run}/modeling_dataset"), raw["customers"])
+    return clf.rank_by_risk(features, PipelineModel.load(f"{run}/model"), predictions.select("selected_model").first()[0])
+
+
 def collection_strategy_evaluation(spark: SparkSession, ledger_dir: str, out: str | None = None,
                                    minimum_recall: float = 0.7) -> DataFrame:
     """Sweep thresholds over the newest holdout predictions of this ledger (training first when
