@@ -50,7 +50,7 @@ def output_root(spark: SparkSession, out: str | None = None) -> str:
 
 
 # Bumped whenever the layout or meaning of stage outputs changes, so old runs are never read.
-LAYOUT_VERSION = "v4"
+LAYOUT_VERSION = "v5"
 LEDGER_TABLES = ("customers", "invoices", "payments", "adjustments", "expenses", "budgets")
 
 
@@ -60,6 +60,8 @@ def layer_name(stage: str, ledger_dir: str, tables: tuple[str, ...] = LEDGER_TAB
     It changes with the path, size and modification time of the tables' files and with the layout
     version, so a stage never takes up outputs of an earlier state of the ledger.
     """
+    if not tables:
+        return f"{stage}-{LAYOUT_VERSION}-{hashlib.sha1(ledger_dir.encode()).hexdigest()[:10]}"
     files = (SparkSession.active().read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(f"{ledger_dir}/{{{','.join(tables)}}}.*"))
     state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()

@@ -3,7 +3,7 @@
 Each job reads its ledger table(s) as a file stream, keeps its running aggregates in Spark's
 state store (no watermark: a row arriving months late still updates its invoice, week or
 month, and the state is bounded by the number of keys, not by rows), and upserts the changed
-keys into a versioned output table from ``foreachBatch``. Checkpoints live in the shared
+keys into an output table from ``foreachBatch``. Checkpoints live in the shared
 output folder, so a restarted job resumes after the last committed batch without losing or
 double-counting one. Because every aggregate is a sum, count, min or max, arrival order
 never changes the final state: after all rows are read each table equals its batch twin.
@@ -25,20 +25,27 @@ from tallyworks.operators import budgets as bud
 from tallyworks.operators import curation as cur
 from tallyworks.operators import timeseries as ts
 from tallyworks.session import materialize
-from tallyworks.sources.ledger import _hadoop_fs, _write_text, read_raw_tables
-from tallyworks.streaming.tables import VersionedTable, ledger_stream
+from tallyworks.sources.ledger import RAW_SCHEMAS, _hadoop_fs, _write_text, read_raw_tables
+from tallyworks.streaming.tables import KeyedTable, is_single_file, ledger_stream
 
 
-#: Tables that a job does not stream, but looks rows up in.
-LOOKUPS = {"stream_payments": ("customers", "invoices", "adjustments"), "stream_invoices": ("customers",),
+#: Tables that a job streams, and those that it looks rows up in.
+STREAMED = {"stream_payments": ("payments",), "stream_invoices": ("invoices",),
+            "stream_weekly_cash": ("payments", "expenses"), "stream_monthly_spend": ("expenses",)}
+LOOKUPS = {"stream_payments": (), "stream_invoices": ("customers",),
            "stream_weekly_cash": ("customers", "invoices"), "stream_monthly_spend": ("budgets",)}
 
 
 def _paths(spark: SparkSession, ledger_dir: str, job: str, out: str | None) -> str:
-    """Folder of a job's state. It is a new one whenever a table changes that the job looks rows up
-    in, so that rows streamed earlier are applied to new invoices too."""
+    """Folder of a job's state.
+
+    It is a new one whenever a table changes that the job looks rows up in, so that rows streamed
+    earlier are judged anew, or when a streamed table that is a single file is replaced. Files that
+    land in a streamed table's folder are taken up by the state there is.
+    """
     from tallyworks.plans.pipelines import layer_name, output_root
-    return f"{output_root(spark, out)}/{layer_name(job, ledger_dir, LOOKUPS[job])}"
+    tables = LOOKUPS[job] + tuple(t for t in STREAMED[job] if is_single_file(spark, ledger_dir, t))
+    return f"{output_root(spark, out)}/{layer_name(job, ledger_dir, tables)}"
 
 
 def _run(query) -> None:
@@ -63,7 +70,12 @@ def _reconcile_columns(df: DataFrame) -> DataFrame:
 
 def payment_stream_reconciliation(spark: SparkSession, ledger_dir: str, out: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Reconciliation kept current from the payment stream; unapplied payments appended apart."""
+    """Reconciliation kept current from the payment stream; unapplied payments appended apart.
+
+    Payments are summed by the invoice id they name, whether or not that invoice is known yet.
+    An invoice or adjustment that arrives later so finds its cash waiting, and only invoices that
+    are new or changed are written again, without reading any payment a second time.
+    """
     base = _paths(spark, ledger_dir, "stream_payments", out)
     raw = read_raw_tables(spark, ledger_dir, ("customers", "invoices", "adjustments"))
     trusted = cur.trusted_invoices(cur.first_invoice_copies(raw["invoices"]), raw["customers"])
@@ -71,39 +83,52 @@ def payment_stream_reconciliation(spark: SparkSession, ledger_dir: str, out: str
         trusted.join(cur.adjustment_rollup(raw["adjustments"]), "invoice_id", "left")
         .select("invoice_id", "due_date",
                 money(F.col("invoice_amount") + F.coalesce("adjustment_amount", F.lit(0))).alias("net_amount_due")))
-    table = VersionedTable(spark, f"{base}/reconciliation")
-    if table.latest() is None:
-        start = (invoices.withColumn("paid_amount", money(F.lit(0))).withColumn("payment_count", F.lit(0).cast("long"))
-                 .withColumn("first_payment_date", F.lit(None).cast("date"))
-                 .withColumn("last_payment_date", F.lit(None).cast("date")))
-        table.write_version(-1, _reconcile_columns(start))
+    totals = KeyedTable(spark, f"{base}/payment_totals", ["invoice_id"])
+    table = KeyedTable(spark, f"{base}/reconciliation", ["invoice_id"])
 
-    ids = invoices.select("invoice_id", F.lit(True).alias("_trusted"))
-    tagged = ledger_stream(spark, ledger_dir, "payments", max_files_per_trigger).join(ids, "invoice_id", "left")
-    applied = (tagged.where(F.col("_trusted").isNotNull()).groupBy("invoice_id")
-               .agg(money(F.sum("payment_amount")).alias("_paid"), F.count(F.lit(1)).alias("_count"),
-                    F.min("payment_date").alias("_first"), F.max("payment_date").alias("_last")))
+    def reconciled(some: DataFrame, paid: DataFrame, how: str) -> DataFrame:
+        joined = some.join(paid, "invoice_id", how)
+        return _reconcile_columns(joined.withColumn("paid_amount", money(F.coalesce("paid_amount", F.lit(0))))
+                                  .withColumn("payment_count", F.coalesce("payment_count", F.lit(0)).cast("long")))
+
+    stream = ledger_stream(spark, ledger_dir, "payments", max_files_per_trigger)
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
-            return
-        current = table.latest()
-        merged = (current.join(changes, "invoice_id", "left")
-                  .withColumn("paid_amount", F.coalesce("_paid", "paid_amount"))
-                  .withColumn("payment_count", F.coalesce("_count", "payment_count"))
-                  .withColumn("first_payment_date", F.coalesce("_first", "first_payment_date"))
-                  .withColumn("last_payment_date", F.coalesce("_last", "last_payment_date"))
-                  .drop("_paid", "_count", "_first", "_last"))
-        table.write_version(batch_id, _reconcile_columns(merged))
-
-    q1 = (applied.writeStream.outputMode("update").foreachBatch(upsert)
+        changes = materialize(changes)
+        totals.replace(f"batch-{batch_id}", changes)
+        table.replace(f"batch-{batch_id}", reconciled(invoices, changes, "inner"))
+
+    q1 = (cur.payment_rollup(stream).writeStream.outputMode("update").foreachBatch(upsert)
           .option("checkpointLocation", f"{base}/_checkpoint_applied").trigger(availableNow=True).start())
-    q2 = (tagged.where(F.col("_trusted").isNull()).drop("_trusted").writeStream.format("parquet")
+    ids = invoices.select("invoice_id", F.lit(True).alias("_trusted"))
+    q2 = (stream.join(ids, "invoice_id", "left").where(F.col("_trusted").isNull()).drop("_trusted").writeStream.format("parquet")
           .option("path", f"{base}/unapplied_payments")
           .option("checkpointLocation", f"{base}/_checkpoint_unapplied").trigger(availableNow=True).start())
     _run(q1)
     _run(q2)
-    return table.latest().select(*STREAM_RECONCILIATION_COLUMNS)
+
+    written, paid = table.read(), totals.read()
+    facts = ["invoice_id", "due_date", "net_amount_due"]
+    waiting, gone = invoices, None
+    if written is not None:
+        waiting = invoices.exceptAll(written.select(*facts))
+        gone = written.select("invoice_id").join(invoices, "invoice_id", "left_anti").unionByName(waiting.select("invoice_id"))
+    if paid is None:
+        paid = spark.createDataFrame([], cur.payment_rollup(spark.createDataFrame([], stream.schema)).schema)
+    if not (waiting if gone is None else gone).isEmpty():
+        table.replace(f"refresh-{uuid.uuid4().hex}", reconciled(waiting, paid, "left"), gone)
+    current = table.read()
+    if current is None:
+        current = reconciled(invoices, paid, "left")
+    return current.select(*STREAM_RECONCILIATION_COLUMNS)
+
+
+def stream_unapplied_payments(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
+    """Payments of :func:`payment_stream_reconciliation` that had no trusted invoice, and have none now."""
+    base = _paths(spark, ledger_dir, "stream_payments", out)
+    invoices = KeyedTable(spark, f"{base}/reconciliation", ["invoice_id"]).read()
+    apart = spark.read.schema(RAW_SCHEMAS["payments"]).parquet(f"{base}/unapplied_payments")
+    return apart if invoices is None else apart.join(invoices, "invoice_id", "left_anti").select(apart.columns)
 
 
 # --- invoices -> first copies, evidence, quarantine --------------------------------------------
@@ -126,38 +151,43 @@ def _committed_batches(spark: SparkSession, path: str) -> list[str]:
 
 def invoice_stream_curation(spark: SparkSession, ledger_dir: str, out: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """First copies merged by invoice id as invoices arrive; later copies appended as evidence."""
+    """Invoices curated as they arrive: first copies go to the trusted or the quarantine table.
+
+    A copy that comes before the one held takes its place in both; later copies are appended as
+    evidence. Each batch writes the invoices it touches to the tables they now belong to.
+    """
     base = _paths(spark, ledger_dir, "stream_invoices", out)
     customers = materialize(read_raw_tables(spark, ledger_dir, ("customers",))["customers"])
-    firsts = VersionedTable(spark, f"{base}/first_copies")
+    firsts, trusted, quarantined = (KeyedTable(spark, f"{base}/{name}", ["invoice_id"]) for name in (
+        "first_copies", "invoices_trusted", "invoices_quarantine"))
     evidence_dir = f"{base}/duplicate_evidence"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if firsts.committed(batch_id):
-            return
-        current = firsts.latest()
+        label = f"batch-{batch_id}"
         batch = batch.select(*cur.INVOICE_RAW_COLUMNS)
-        affected = batch.select("invoice_id").distinct()
-        candidates = batch if current is None else current.join(affected, "invoice_id", "left_semi").unionByName(batch)
-        ranked = cur.rank_invoice_copies(candidates)
-        prefix = f"batch={batch_id:012d}"
-        if not any(p.rsplit("/", 1)[-1].startswith(prefix) for p in _committed_batches(spark, evidence_dir)):
-            # A half-written folder from a failed attempt has no marker and is never read; the
-            # retry writes beside it.
-            target = f"{evidence_dir}/{prefix}-{uuid.uuid4().hex[:8]}"
-            ranked.where(F.col("duplicate_rank") > 1).drop("duplicate_rank").write.parquet(target)
-            _write_text(spark, f"{target}/_COMMITTED", str(batch_id))
-        new_first = ranked.where(F.col("duplicate_rank") == 1).drop("duplicate_rank")
-        kept = None if current is None else current.join(affected, "invoice_id", "left_anti")
-        firsts.write_version(batch_id, new_first if kept is None else kept.unionByName(new_first))
+        affected = materialize(batch.select("invoice_id").distinct())
+        if not firsts.committed(label):
+            current = firsts.read()
+            candidates = batch if current is None else current.join(affected, "invoice_id", "left_semi").unionByName(batch)
+            ranked = materialize(cur.rank_invoice_copies(candidates))
+            prefix = f"batch={batch_id:012d}"
+            if not any(p.rsplit("/", 1)[-1].startswith(prefix) for p in _committed_batches(spark, evidence_dir)):
+                # A half-written folder from a failed attempt has no marker and is never read; the
+                # retry writes beside it.
+                target = f"{evidence_dir}/{prefix}-{uuid.uuid4().hex[:8]}"
+                ranked.where(F.col("duplicate_rank") > 1).drop("duplicate_rank").write.parquet(target)
+                _write_text(spark, f"{target}/_COMMITTED", str(batch_id))
+            firsts.replace(label, ranked.where(F.col("duplicate_rank") == 1).drop("duplicate_rank"))
+        status = materialize(curation_status(firsts.read().join(affected, "invoice_id", "left_semi"), customers))
+        trusted.replace(label, status.where("status = 'trusted'"), affected)
+        quarantined.replace(label, status.where("status = 'quarantined'"), affected)
 
     q = (ledger_stream(spark, ledger_dir, "invoices", max_files_per_trigger).writeStream.foreachBatch(merge)
          .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
-    current = firsts.latest()
-    if current is None:
-        current = spark.createDataFrame([], read_raw_tables(spark, ledger_dir, ("invoices",))["invoices"].schema)
-    return curation_status(current, customers)
+    empty = spark.createDataFrame([], read_raw_tables(spark, ledger_dir, ("invoices",))["invoices"].schema)
+    found = [part for table in (trusted, quarantined) if (part := table.read()) is not None] or [curation_status(empty, customers)]
+    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
 
 def curation_status(first_copies: DataFrame, customers: DataFrame) -> DataFrame:
@@ -195,21 +225,19 @@ def weekly_cash_stream(spark: SparkSession, ledger_dir: str, out: str | None = N
            .select(week_monday(F.col("expense_date")).alias("week"),
                    F.lit(None).cast("decimal(18,2)").alias("collections"), F.col("amount").alias("expenses")))
     weekly = (pay.unionByName(exp).groupBy("week")
-              .agg(money(F.sum("collections")).alias("_c"), money(F.sum("expenses")).alias("_e")))
-    table = VersionedTable(spark, f"{base}/weekly")
+              .agg(money(F.sum("collections")).alias("collections"), money(F.sum("expenses")).alias("expenses")))
+    # One row for each week of the calendar.
+    table = KeyedTable(spark, f"{base}/weekly", ["week"], parts=1)
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
-            return
-        current = table.latest()
-        fresh = changes.select("week", F.col("_c").alias("collections"), F.col("_e").alias("expenses"))
-        merged = fresh if current is None else current.join(changes.select("week"), "week", "left_anti").unionByName(fresh)
-        table.write_version(batch_id, merged)
+        table.replace(f"batch-{batch_id}", materialize(changes))
 
     q = (weekly.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
-    current = table.latest()
+    current = table.read()
+    if current is None:
+        current = spark.createDataFrame([], "week date, collections decimal(18,2), expenses decimal(18,2)")
     span = current.agg(F.min("week").alias("_lo"), F.max("week").alias("_hi"))
     weeks = span.where(F.col("_lo").isNotNull()).select(ts.dense_weeks(F.col("_lo"), F.col("_hi")).alias("week"))
     return (weeks.join(current, "week", "left")
@@ -227,22 +255,16 @@ def monthly_spend_stream(spark: SparkSession, ledger_dir: str, out: str | None =
     budgets = read_raw_tables(spark, ledger_dir, ("budgets",))["budgets"]
     spend = (ledger_stream(spark, ledger_dir, "expenses", max_files_per_trigger).where(F.col("department").isNotNull())
              .groupBy("department", F.trunc("expense_date", "month").alias("month"))
-             .agg(money(F.coalesce(F.sum("amount"), F.lit(0))).alias("_actual")))
-    table = VersionedTable(spark, f"{base}/monthly_spend")
+             .agg(money(F.coalesce(F.sum("amount"), F.lit(0))).alias("actual_expense")))
+    table = KeyedTable(spark, f"{base}/monthly_spend", ["department", "month"], parts=1)
 
     def upsert(changes: DataFrame, batch_id: int) -> None:
-        if table.committed(batch_id):
-            return
-        current = table.latest()
-        fresh = changes.select("department", "month", F.col("_actual").alias("actual_expense"))
-        merged = fresh if current is None else current.join(
-            changes.select("department", "month"), ["department", "month"], "left_anti").unionByName(fresh)
-        table.write_version(batch_id, merged)
+        table.replace(f"batch-{batch_id}", materialize(changes))
 
     q = (spend.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start())
     _run(q)
-    actual = table.latest()
+    actual = table.read()
     if actual is None:
         actual = spark.createDataFrame([], "department string, month date, actual_expense decimal(18,2)")
     return bud.budget_variance_from_actuals(actual, budgets)
