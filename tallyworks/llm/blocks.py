@@ -17,6 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.llm.words import tidied
+
 BLOCK = "_block"
 ORDER = "_order"
 LAST_ID = 2**63 - 1
@@ -109,8 +111,9 @@ def ask(dealt: DataFrame, blocks: int, items: Callable[[pa.Table], np.ndarray],
         return table.set_column(table.schema.get_field_index("packed"), "packed", pa.array(packed, pa.binary()))
 
     schema = f"{BLOCK} int, shard int, packed binary"
-    asked = dealt.groupBy(BLOCK).applyInArrow(send, schema)
-    return asked.repartition(2**bits, "shard").groupBy("shard").applyInArrow(compare, schema)
+    asked = dealt.groupBy(BLOCK).applyInArrow(lambda table: tidied(send(table)), schema)
+    return asked.repartition(2**bits, "shard").groupBy("shard").applyInArrow(
+        lambda table: tidied(compare(table)), schema)
 
 
 def answers_of(table: pa.Table) -> np.ndarray:

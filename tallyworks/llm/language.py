@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tallyworks.llm.words import text_buffers
+from tallyworks.llm.words import text_buffers, tidied
 
 UNKNOWN = "und"
 #: Labelled texts for training, about so many of each language, and how many serve as landmarks.
@@ -135,6 +135,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.compute.fill_null(pa.compute.if_else(lettered, names, UNKNOWN), UNKNOWN),
                  pa.compute.fill_null(pa.compute.if_else(lettered, best, 0.0), 0.0)], [*batch.schema.names, "lang_pred", "score"])
+        tidied(None)
 
     return docs.mapInArrow(predict, schema)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from tallyworks.llm.words import span_hashes, text_buffers
+from tallyworks.llm.words import span_hashes, text_buffers, tidied
 
 MARKER = "▁"
 #: Text and ids that a task works on at once; its memory is a few hundred bytes for each.
@@ -224,6 +224,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.compute.if_else(none, None, lists) if part.column(text_col).null_count else lists],
                                                  [*part.schema.names, ids_col])
                 start += rows
+        tidied(None)
 
     return docs.mapInArrow(encode, StructType([*docs.schema.fields, StructField(ids_col, ArrayType(IntegerType()))]))
 
@@ -258,6 +259,7 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
                 yield pa.RecordBatch.from_arrays([*part.columns, texts_of(part.column(ids_col), offsets[:count + 1])],
                                                  [*part.schema.names, text_col])
                 start += count
+        tidied(None)
 
     return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField(text_col, StringType())]))
 

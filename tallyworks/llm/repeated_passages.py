@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyworks.llm.blocks import BLOCK, ORDER, answers_of, ask, text_blocks
-from tallyworks.llm.words import Words, all_words
+from tallyworks.llm.words import Words, all_words, tidied
 
 WINDOW_WORDS = 13
 BLOCK_BYTES = 4 << 20
@@ -111,7 +111,8 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     shards = -(-blocks * block_bytes // (16 << 20))
     answers = ask(dealt, blocks, windows, _in_earlier_block, shards)
-    return dealt.groupBy(BLOCK).cogroup(answers.groupBy(BLOCK)).applyInArrow(cut, schema)
+    return dealt.groupBy(BLOCK).cogroup(answers.groupBy(BLOCK)).applyInArrow(
+        lambda table, answers: tidied(cut(table, answers)), schema)
 
 
 def _without(column: pa.Array, words, gone: np.ndarray) -> pa.Array:

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.blocks import BLOCK, ORDER, answers_of, ask, text_blocks
 from tallyworks.llm.components import connected_components
-from tallyworks.llm.words import Words, all_words, mix
+from tallyworks.llm.words import Words, all_words, mix, tidied
 from tallyworks.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Most prefix shingles that a pair can be asked to share.
 MOST_MATCHES = 8
 #: Cost of comparing two documents in full, in postings read.
@@ -122,7 +122,7 @@ def document_sets(docs: DataFrame, id_col: str, text_col: str, size: int, percen
 
     answers = ask(dealt, blocks, items, _blocks_holding, -(-blocks * block_bytes // (16 << 20)))
     return dealt.groupBy(BLOCK).cogroup(answers.groupBy(BLOCK)).applyInArrow(
-        describe, "doc_id long, n_shingles long, signature long, matches int, prefix array<long>, shingles array<long>")
+        lambda table, answers: tidied(describe(table, answers)), "doc_id long, n_shingles long, signature long, matches int, prefix array<long>, shingles array<long>")
 
 
 def _near_pairs(percent: int):
@@ -238,7 +238,8 @@ def _links_between_parts(roster: DataFrame, whole: DataFrame, percent: int) -> D
     room = ["main", "row", "column"]
     left = materialize(left.join(whole, "signature"))
     return materialize(left.groupBy(*room).cogroup(
-        right.join(whole, "signature").groupBy(*room)).applyInArrow(compare, "a long, b long"))
+        right.join(whole, "signature").groupBy(*room)).applyInArrow(
+            lambda some, others: tidied(compare(some, others)), "a long, b long"))
 
 
 def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS,

@@ -8,8 +8,10 @@ text lies, so every task on every machine gives equal words equal hashes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,21 @@ _PLACE_CODES = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) +
 _powers: dict[int, np.ndarray] = {}
 
 
+Result = TypeVar("Result")
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def tidied(result: Result) -> Result:
+    """Pass on a task's result, once all memory freed by the work before it is given back.
+
+    Workers wait for their next task for a minute; else each would keep some 60 MB meanwhile.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
+    return result
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits; one-to-one."""
     x = values ^ (values >> np.uint64(30))
