@@ -73,3 +73,33 @@ def test_latest_trusted_invoice_sets_the_reporting_date(spark):
     path = ledger_path("sf0.001")
     raw = read_raw_tables(spark, path, collections.CURATION_TABLES)
     assert collections.reporting_date(raw) == ledger.invoice_analytics(spark, path).first().as_of_date
+
+
+def test_measures_over_hand_written_facts(spark):
+    # Made-up facts of three months; every expected value is worked out by hand.
+    day = lambda month: dt.date(2025, month, 10)
+    invoice = spark.createDataFrame([(day(1), day(2), 40.0, True), (day(1), day(3), 60.0, False), (day(2), None, 0.0, False)],
+                                    "invoice_date date, due_date date, positive_outstanding_amount double, is_overdue boolean")
+    expense = spark.createDataFrame([(day(1), 30.0, True), (day(1), 90.0, False), (day(2), 5.0, None)],
+                                    "expense_date date, amount double, review_flag boolean")
+    risk = spark.createDataFrame([(day(1), "PRIORITY_REVIEW", 0.75, 7.0), (day(1), "STANDARD", 0.25, 9.0)],
+                                 "invoice_date date, collection_priority string, selected_risk_probability double, invoice_amount double")
+    forecast = spark.createDataFrame([(day(1), 3.0, 10.0), (day(2), 4.0, -4.0), (day(3), 5.0, 1.0)],
+                                     "week date, forecast_expenses double, forecast_net_cash_flow double")
+    dates = star.dim_date([invoice.select("due_date"), forecast.select("week")])
+    made = star.Star(None, dates, {"invoice": invoice, "expense": expense, "risk": risk, "forecast": forecast})
+    names = ["overdue_ar_pct", "review_queue_value", "review_queue_pct", "average_risk_probability",
+             "priority_invoice_value", "forecast_expenses", "cumulative_net_cash_flow"]
+    assert tuple(star.evaluate_measures(made, names).first()) == (0.4, 30, 30 / 125, 0.5, 7, 12, 7)
+    running = star.evaluate_measures(made, ["cumulative_net_cash_flow"], by=["year_month"])
+    assert sorted(map(tuple, running.collect())) == [("2025-01", 10), ("2025-02", 6), ("2025-03", 7)]
+    later = star.evaluate_measures(made, ["cumulative_net_cash_flow"], by=["year_month"], filters={"year_month": ["2025-02", "2025-03"]})
+    assert sorted(map(tuple, later.collect())) == [("2025-02", -4), ("2025-03", -3)]
+    due = star.evaluate_measures(made, ["due_date_outstanding_ar"], by=["year_month"]).where("year_month is not null")
+    assert sorted(map(tuple, due.collect())) == [("2025-02", 40), ("2025-03", 60)]
+
+
+def test_every_bucket_has_its_place_in_the_report(spark):
+    rows = star.dim_aging_bucket(spark).collect()
+    assert [tuple(r) for r in sorted(rows, key=lambda r: r[1])] == [
+        ("CURRENT", 1), ("1-30", 2), ("31-60", 3), ("61-90", 4), ("90+", 5), ("CLOSED_OR_CREDIT", 6)]
