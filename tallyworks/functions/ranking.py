@@ -15,6 +15,9 @@ execution splits if one value holds a large share of the rows.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,12 +49,17 @@ def _bucketed_counts(df: DataFrame, value: Column, n_buckets: int | None,
             .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"), *[F.sum(k).alias(k) for k in sums]))
     vals = materialize(vals)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = vals.agg(F.percentile_approx("_v", probs, max(1000, 20 * n_buckets)).alias("_edges"))
-    # Merging sketch buffers can depend on the order tasks finish, so the bucket of every
-    # value is written once and the totals and ranks below agree on it.
-    vals = materialize(vals.crossJoin(F.broadcast(edges))
-                       .withColumn("_b", F.size(F.filter("_edges", lambda e: e <= F.col("_v"))))
-                       .drop("_edges"))
+    edges = vals.agg(F.percentile_approx("_v", probs, max(1000, 20 * n_buckets))).first()[0] or []
+    # Merging sketch buffers can depend on the order tasks finish, so the edges are fetched once (at
+    # most one for each bucket) and the totals and ranks below agree on every value's bucket. It is
+    # found by binary search.
+    splits = [-math.inf, *sorted({float(edge) for edge in edges}), math.inf]
+    if len(splits) > 2:
+        vals = Bucketizer(splits=splits, inputCol="_place", outputCol="_b", handleInvalid="keep").transform(
+            vals.withColumn("_place", F.col("_v").cast("double"))).drop("_place")
+    else:
+        vals = vals.withColumn("_b", F.lit(0.0))
+    vals = vals.withColumn("_b", F.col("_b").cast("int"))
     names = ["_c", *sums]
     totals = vals.groupBy(*keys, "_b").agg(*[F.sum(k).alias(f"{k}_bt") for k in names])
     # One row per group and bucket: windows over at most n_buckets rows per group.

@@ -230,7 +230,7 @@ def expense_anomaly_review(spark: SparkSession, ledger_dir: str, out: str | None
     writer.table("set_aside_expenses", an.set_aside_expenses(expenses))
     writer.table("scored_expenses", flagged)
     written = spark.read.parquet(f"{writer.path}/scored_expenses")
-    writer.table("review_queue", an.review_queue(written))
+    writer.table("review_queue", an.review_queue(written).sort("queue_rank"))
     writer.summary("anomaly_summary", an.anomaly_summary(written).crossJoin(
         an.set_aside_expenses(expenses).agg(F.count(F.lit(1)).alias("set_aside_rows"))))
     writer.commit()
