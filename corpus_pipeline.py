@@ -16,6 +16,9 @@ from tallyworks.llm.repeated_passages import cut_repeated_passages
 from tallyworks.llm.similar_documents import group_similar
 from tallyworks.session import materialize
 
+#: Text that a worker cuts at once. It is less than usual, as workers still hold the models of earlier stages.
+PASSAGE_BLOCK_BYTES = 2 << 20
+
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language, and correct the language of the others.
@@ -45,7 +48,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds, and drop documents that consist of them."""
-    left = cut_repeated_passages(docs).where("n_removed < n_words")
+    left = cut_repeated_passages(docs, block_bytes=PASSAGE_BLOCK_BYTES).where("n_removed < n_words")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
