@@ -7,7 +7,7 @@ adjustments. Rejected rows are never dropped; each lands in its own table.
 
 Scale notes: the only wide operations are one shuffle of invoices by ``invoice_id`` (first
 copy and duplicate rank together), the customer lookup (broadcast by adaptive execution when
-the master is small, a skew-split sort-merge join otherwise), and per-invoice roll-ups of
+the master is small, else a join that deals each account to several tasks), and per-invoice roll-ups of
 payments and adjustments that are aggregated *before* they are joined, so a join never fans
 out and the join input is at most one row per invoice.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import TOLERANCE, count_where, money, money_sum
+from tallyworks.functions.joins import with_lookup
 
 INVOICE_RAW_COLUMNS = [
     "invoice_id", "customer_id", "invoice_date", "due_date", "subtotal_amount", "tax_amount",
@@ -51,7 +52,7 @@ def duplicate_evidence(invoices: DataFrame, order_by: tuple[str, ...] = ("source
 def _with_customer_match(first_copies: DataFrame, customers: DataFrame) -> DataFrame:
     master = customers.select(
         "customer_id", "payment_terms_days", F.lit(True).alias("_known_customer"))
-    return first_copies.join(master, "customer_id", "left")
+    return with_lookup(first_copies, master, "customer_id", "invoice_id")
 
 
 def _quarantine_reason() -> Column:

@@ -149,12 +149,14 @@ def late_payment_model_training(spark: SparkSession, ledger_dir: str, out: str |
                                 forest_trees: int = 300, forest_depth: int = 12) -> DataFrame:
     """Label, featurise, split, fit both classifiers, select one and score the holdout.
 
+    Reads the invoice analytics and customers that earlier stages wrote and fails without them.
     Writes the modelling dataset, holdout predictions, the chosen fitted pipeline, per-model
     metrics and the training report. Returns the holdout predictions as written.
     """
     root = output_root(spark, out)
-    raw = read_raw_tables(spark, ledger_dir, ("customers", "invoices", "payments", "adjustments"))
-    dataset = modelling_data(raw)
+    aged = read_layer(spark, root, layer_name("analytics", ledger_dir), ("invoice_analytics",))["invoice_analytics"]
+    customers = read_layer(spark, root, layer_name("curated", ledger_dir), ("customers",))["customers"]
+    dataset = materialize(lp.modelling_dataset(aged, customers))
     split = materialize(lp.chronological_split(dataset))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
@@ -169,25 +171,22 @@ def late_payment_model_training(spark: SparkSession, ledger_dir: str, out: str |
     chosen_name = chosen[0] if chosen else "logistic_regression"
     models[chosen_name].write().save(f"{writer.path}/model")
     writer.table("model_metrics", clf.model_metrics(predictions))
-    writer.summary("training_report", lp.training_report(split, reporting_date(raw)).withColumn(
+    writer.summary("training_report", lp.training_report(split, aged.agg(F.max("as_of_date")).first()[0]).withColumn(
         "selected_model", F.lit(chosen_name)))
     writer.commit()
     return predictions
 
 
 def _predictions(spark: SparkSession, ledger_dir: str, root: str) -> DataFrame:
-    try:
-        return read_layer(spark, root, layer_name("late_payment_model", ledger_dir),
-                          ("holdout_predictions",))["holdout_predictions"]
-    except MissingTableError:
-        return late_payment_model_training(spark, ledger_dir, root)
+    """Holdout predictions of the newest training run of this ledger; fails if there is none."""
+    return read_layer(spark, root, layer_name("late_payment_model", ledger_dir), ("holdout_predictions",))["holdout_predictions"]
 
 
 def open_invoice_risk_scoring(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
     """Score the open invoices that are not yet seriously late with the saved model, riskiest first.
 
     The fitted pipeline, its preprocessing and the modelling dataset are those of the newest
-    training run of this ledger; without one, training runs first.
+    training run of this ledger; without one, the job fails.
     """
     root = output_root(spark, out)
     predictions = _predictions(spark, ledger_dir, root)
@@ -200,8 +199,8 @@ def open_invoice_risk_scoring(spark: SparkSession, ledger_dir: str, out: str | N
 
 def collection_strategy_evaluation(spark: SparkSession, ledger_dir: str, out: str | None = None,
                                    minimum_recall: float = 0.7) -> DataFrame:
-    """Sweep thresholds over the newest holdout predictions of this ledger (training first when
-    there are none), choose the operating threshold and measure risk concentration."""
+    """Sweep thresholds over the newest holdout predictions of this ledger, choose the operating
+    threshold and measure risk concentration. Fails if the model has not been trained."""
     root = output_root(spark, out)
     preds = _predictions(spark, ledger_dir, root)
     scored = preds.select("invoice_id", "invoice_amount", F.col("selected_risk_probability").alias("score"),
@@ -222,9 +221,10 @@ def collection_strategy_evaluation(spark: SparkSession, ledger_dir: str, out: st
 
 def expense_anomaly_review(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
     """Score every expense against its peers and an isolation forest, flag the riskiest 1% and
-    explain each flag; writes the scored table, the set-aside rows, the queue and the summary."""
+    explain each flag; writes the scored table, the set-aside rows, the queue and the summary.
+    Reads the curated expenses."""
     root = output_root(spark, out)
-    expenses = read_table(spark, ledger_dir, "expenses")
+    expenses = _curated_tables(spark, ledger_dir, root)["expenses"]
     flagged = scored_expense_review(expenses)
     writer = LayerWriter(spark, root, layer_name("expense_anomalies", ledger_dir))
     writer.table("set_aside_expenses", an.set_aside_expenses(expenses))
@@ -239,39 +239,30 @@ def expense_anomaly_review(spark: SparkSession, ledger_dir: str, out: str | None
 
 # --- stage outputs as queries -------------------------------------------------------------------
 
-def _stage_table(spark: SparkSession, ledger_dir: str, root: str, stage: str, table: str, runner) -> DataFrame:
-    try:
-        return read_layer(spark, root, layer_name(stage, ledger_dir), (table,))[table]
-    except MissingTableError:
-        runner(spark, ledger_dir, out=root)
-        return read_layer(spark, root, layer_name(stage, ledger_dir), (table,))[table]
-
-
 def late_payment_model_metrics(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
     """Holdout metrics of both fitted classifiers (confusion counts at 0.5, precision, recall,
     F1, ROC-AUC, average precision), from the newest training run of this ledger."""
-    root = output_root(spark, out)
-    return _stage_table(spark, ledger_dir, root, "late_payment_model", "model_metrics",
-                        late_payment_model_training)
+    layer = read_layer(spark, output_root(spark, out), layer_name("late_payment_model", ledger_dir), ("model_metrics",))
+    return layer["model_metrics"]
 
 
 def late_payment_training_report(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
     """Split sizes, boundary dates and late rates of the chronological split, with the model
     the newest training run selected."""
-    root = output_root(spark, out)
     raw = read_raw_tables(spark, ledger_dir, ("customers", "invoices", "payments", "adjustments"))
     split = lp.chronological_split(modelling_data(raw))
-    preds = _stage_table(spark, ledger_dir, root, "late_payment_model", "holdout_predictions",
-                         late_payment_model_training)
-    chosen = preds.agg(F.max("selected_model").alias("selected_model"))
+    chosen = _predictions(spark, ledger_dir, output_root(spark, out)).agg(F.max("selected_model").alias("selected_model"))
     return lp.training_report(split, reporting_date(raw)).crossJoin(chosen)
 
 
 def collection_threshold_sweep(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
     """Confusion counts, precision, recall and F1 of the selected model at thirteen thresholds."""
-    root = output_root(spark, out)
-    return _stage_table(spark, ledger_dir, root, "collection_strategy", "threshold_sweep",
-                        collection_strategy_evaluation)
+    root, stage = output_root(spark, out), layer_name("collection_strategy", ledger_dir)
+    try:
+        return read_layer(spark, root, stage, ("threshold_sweep",))["threshold_sweep"]
+    except MissingTableError:
+        collection_strategy_evaluation(spark, ledger_dir, root)
+        return read_layer(spark, root, stage, ("threshold_sweep",))["threshold_sweep"]
 
 
 def expense_set_aside(spark: SparkSession, ledger_dir: str) -> DataFrame:

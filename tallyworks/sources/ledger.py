@@ -93,10 +93,48 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
 
+def _fields(**types: T.DataType) -> list[T.StructField]:
+    return [T.StructField(name, kind) for name, kind in types.items()]
+
+
+_TEXT, _DATE, _INT, _LONG, _FLAG, _DOUBLE = (T.StringType(), T.DateType(), T.IntegerType(), T.LongType(), T.BooleanType(), T.DoubleType())
+_RECONCILIATION = _fields(
+    invoice_id=_TEXT, customer_id=_TEXT, invoice_date=_DATE, due_date=_DATE, subtotal_amount=MONEY, tax_amount=MONEY,
+    invoice_amount=MONEY, source_seq=_LONG, payment_terms_days=_INT, due_date_repaired=_FLAG, paid_amount=MONEY, payment_count=_LONG,
+    first_payment_date=_DATE, last_payment_date=_DATE, adjustment_amount=MONEY, adjustment_count=_LONG, net_amount_due=MONEY,
+    outstanding_amount=MONEY, reconciliation_status=_TEXT, days_to_last_payment=_INT, paid_late=_FLAG)
+
+#: Schemas of the tables that one stage writes and a later one reads.
+STAGE_SCHEMAS: dict[str, T.StructType] = {
+    "customers": CUSTOMERS_SCHEMA,
+    "expenses": EXPENSES_SCHEMA,
+    "budgets": BUDGETS_SCHEMA,
+    "invoice_duplicates": T.StructType([*INVOICES_SCHEMA, *_fields(duplicate_rank=_INT)]),
+    "invoices_quarantine": T.StructType([*INVOICES_SCHEMA, *_fields(quarantine_reason=_TEXT)]),
+    "invoices_trusted": T.StructType([*INVOICES_SCHEMA, *_fields(payment_terms_days=_INT, due_date_repaired=_FLAG)]),
+    "payments_applied": PAYMENTS_SCHEMA,
+    "payments_unapplied": PAYMENTS_SCHEMA,
+    "adjustments_clean": ADJUSTMENTS_SCHEMA,
+    "adjustments_orphan": ADJUSTMENTS_SCHEMA,
+    "invoice_reconciliation": T.StructType(_RECONCILIATION),
+    "invoice_analytics": T.StructType([*_RECONCILIATION, *_fields(
+        as_of_date=_DATE, positive_outstanding_amount=MONEY, credit_balance_amount=MONEY, days_past_due=_INT, aging_bucket=_TEXT,
+        is_overdue=_FLAG)]),
+    "holdout_predictions": T.StructType(_fields(
+        invoice_id=_TEXT, customer_id=_TEXT, invoice_date=_DATE, late_30_days=_INT, invoice_amount=MONEY,
+        logistic_regression_risk_probability=_DOUBLE, random_forest_risk_probability=_DOUBLE, selected_model=_TEXT,
+        selected_risk_probability=_DOUBLE)),
+}
+
+
 class MissingTableError(FileNotFoundError):
     """A table a job needs is not present at the given location."""
 
 
+class SchemaError(TypeError):
+    """A stage's table does not have the columns and types that later stages rely on."""
+
+
 def _table_path(base: str, name: str, fmt: str) -> str:
     return f"{base.rstrip('/')}/{name}.{'csv' if fmt == 'csv' else 'parquet'}"
 
@@ -223,14 +261,26 @@ def latest_attempt(spark: SparkSession, root: str, layer: str) -> str:
 
 
 def read_layer(spark: SparkSession, root: str, layer: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    """Reload tables written by :class:`LayerWriter`, with the types they were written with."""
+    """Reload tables written by :class:`LayerWriter`.
+
+    Tables in :data:`STAGE_SCHEMAS` must hold exactly its columns and types and are returned in its
+    order; others keep the types they were written with.
+    """
     attempt = latest_attempt(spark, root, layer)
     out = {}
     for name in names:
         try:
-            out[name] = spark.read.parquet(f"{attempt}/{name}")
+            table = spark.read.parquet(f"{attempt}/{name}")
         except AnalysisException as exc:
             raise MissingTableError(f"table '{name}' missing from layer '{layer}'") from exc
+        if name in STAGE_SCHEMAS:
+            declared = {field.name: field.dataType for field in STAGE_SCHEMAS[name]}
+            found = {field.name: field.dataType for field in table.schema}
+            if found != declared:
+                wrong = sorted(c for c in declared.keys() | found.keys() if declared.get(c) != found.get(c))
+                raise SchemaError(f"table '{name}' of layer '{layer}' has unexpected columns or types: {', '.join(wrong)}")
+            table = table.select(*declared)
+        out[name] = table
     return out
 
 

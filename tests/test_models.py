@@ -182,6 +182,7 @@ def test_approx_cutoff_within_rank_error(spark):
 @pytest.mark.parametrize("name", ["sf0.001"])
 def test_late_payment_training_and_strategy_laws(spark, out_dir, name):
     path = ledger_path(name)
+    pipelines.analytics_layer_build(spark, path, out=out_dir)
     preds = pipelines.late_payment_model_training(spark, path, out=out_dir)
     pdf = preds.toPandas()
     assert pdf["invoice_id"].is_unique

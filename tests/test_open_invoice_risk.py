@@ -13,6 +13,7 @@ from .conftest import ledger as ledger_dir
 
 def test_open_invoices_take_the_history_before_them(spark, out_dir):
     path = ledger_dir("sf0.001")
+    pipelines.analytics_layer_build(spark, path, out=out_dir)
     pipelines.late_payment_model_training(spark, path, out=out_dir, forest_trees=3, forest_depth=3)
     got = pipelines.open_invoice_risk_scoring(spark, path, out=out_dir).sort("risk_rank").collect()
     known: dict[str, list] = {}
