@@ -9,7 +9,7 @@ from tallyworks.functions.columns import money, money_sum, round_half_even
 from tallyworks.operators import curation as cur
 from tallyworks.operators import timeseries as ts
 from tallyworks.session import materialize
-from tallyworks.sources.ledger import LayerWriter, read_raw_tables
+from tallyworks.sources.ledger import LayerWriter, MissingTableError, read_layer, read_raw_tables
 
 
 def weekly_series(raw: dict[str, DataFrame]) -> DataFrame:
@@ -166,7 +166,11 @@ def cash_flow_forecast_run(spark: SparkSession, ledger_dir: str, out: str | None
 def cash_forecast_backtest(spark: SparkSession, ledger_dir: str, out: str | None = None) -> DataFrame:
     """Backtest errors of the boosted model and the four-week baseline per target, from the
     newest forecast run of this ledger (running it first when there is none)."""
-    from tallyworks.plans.pipelines import _stage_table, output_root
+    from tallyworks.plans.pipelines import layer_name, output_root
 
-    root = output_root(spark, out)
-    return _stage_table(spark, ledger_dir, root, "cash_forecast", "backtest_errors", cash_flow_forecast_run)
+    root, stage = output_root(spark, out), layer_name("cash_forecast", ledger_dir)
+    try:
+        return read_layer(spark, root, stage, ("backtest_errors",))["backtest_errors"]
+    except MissingTableError:
+        cash_flow_forecast_run(spark, ledger_dir, root)
+        return read_layer(spark, root, stage, ("backtest_errors",))["backtest_errors"]

@@ -54,3 +54,10 @@ def test_named_methods_decide_the_forecast(spark):
     assert {(r.collections_method, r.expenses_method) for r in boosted} == {("rolling_4_baseline", "gradient_boosting")}
     with pytest.raises(ValueError, match="Gradient_Boosting"):
         cashflow.named_method_cash_forecast(spark, ledger("sf0.001"), "Gradient_Boosting")
+
+
+def test_backtest_runs_the_forecast_once(spark, out_dir):
+    first = cashflow.cash_forecast_backtest(spark, ledger("sf0.001"), out_dir)
+    assert {(r.target, r.method) for r in first.collect()} == {
+        (target, method) for target in ("collections", "expenses") for method in ("rolling_4_baseline", "gradient_boosting")}
+    assert cashflow.cash_forecast_backtest(spark, ledger("sf0.001"), out_dir).inputFiles() == first.inputFiles()
