@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import TOLERANCE
+from tallyworks.functions.joins import with_lookup
 from tallyworks.functions.ranking import exact_quantile, with_running_totals
 
 LATE_DAYS = 30
@@ -47,7 +48,7 @@ def invoice_features(labelled: DataFrame, customers: DataFrame) -> DataFrame:
     """Customer attributes, tenure (never negative, null if the signup date is) and calendar month."""
     master = customers.select("customer_id", "credit_rating", "customer_size", "industry", "region",
                               "signup_date")
-    return (labelled.join(master, "customer_id", "left")
+    return (with_lookup(labelled, master, "customer_id", "invoice_id")
             .withColumn("customer_tenure_days",
                         F.when(F.col("signup_date").isNotNull(),
                                F.greatest(F.datediff("invoice_date", "signup_date"), F.lit(0))).cast("int"))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.joins import with_lookup
 from tallyworks.operators import curation as cur
 from tallyworks.operators import late_payment as lp
 from tallyworks.operators import metrics as mt
@@ -48,7 +49,7 @@ def _split(spark: SparkSession, ledger_dir: str) -> tuple[DataFrame, dict[str, D
 def standin_holdout(split: DataFrame, customers: DataFrame) -> DataFrame:
     """Holdout rows scored by the customer scorecard: ``score`` and ``label`` added."""
     card = sc.customer_risk_scorecard(customers).select("customer_id", F.col("risk_score").alias("score"))
-    return (split.where(F.col("split") == "test").join(card, "customer_id", "left")
+    return (with_lookup(split.where(F.col("split") == "test"), card, "customer_id", "invoice_id")
             .withColumn("label", F.col("late_30_days")))
 
 
