@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import money, money_sum, ratio_or_zero, round_half_even
+from tallyworks.functions.joins import with_lookup
 from tallyworks.functions.ranking import cumulative_by_value, with_average_percent_rank, with_global_position
 
 THRESHOLDS_PCT = list(range(20, 81, 5))
@@ -211,8 +212,8 @@ def risk_by_segment(scored: DataFrame, dimensions=("credit_rating", "industry",
 
 def priority_worklist(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """PRIORITY_REVIEW invoices with the customer name, ranked riskiest first."""
-    df = (fact.where(F.col("collection_priority") == "PRIORITY_REVIEW")
-          .join(customers.select("customer_id", "company_name"), "customer_id", "left"))
+    df = with_lookup(fact.where(F.col("collection_priority") == "PRIORITY_REVIEW"), customers.select("customer_id", "company_name"),
+                     "customer_id", "invoice_id")
     ranked = with_global_position(df, [F.col("selected_risk_probability").desc(),
                                        F.col("invoice_amount").desc(), F.col("invoice_id").asc()],
                                   "worklist_rank")
