@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import (
     TOLERANCE, count_where, money, money_sum, null_safe_greatest, ratio_or_zero,
 )
+from tallyworks.functions.joins import with_lookup
 
 # Aging buckets of open invoices, youngest first; REVIEW holds open invoices that cannot be aged.
 AGING_BUCKET_ORDER = ["CURRENT", "1-30", "31-60", "61-90", "90+", "REVIEW"]
@@ -96,7 +97,7 @@ def customer_ar_summary(aged: DataFrame, customers: DataFrame, tol: float = TOLE
         F.avg("days_to_last_payment").cast("double").alias("avg_days_to_last_payment"),
     )
     master = customers.select("customer_id", *CUSTOMER_ATTRIBUTES)
-    return (per_customer.join(master, "customer_id", "left")
+    return (with_lookup(per_customer, master, "customer_id", "customer_id", copies=1)
             .withColumn("overdue_share",
                         F.when(F.col("outstanding_ar") > tol,
                                ratio_or_zero(F.col("overdue_ar"), F.col("outstanding_ar")))
