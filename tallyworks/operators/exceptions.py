@@ -28,9 +28,10 @@ def _with_closest_id(failures: DataFrame, rule: str, ids: DataFrame, id_col: str
              .agg(F.min(id_col).alias("closest"), F.max(id_col).alias("last"))
              .where("closest = last").drop("last"))
     wanted = (F.col("rule") == rule) & F.col("quoted").isNotNull()
-    # Rows that need no id take their own one as key, so that they do not all meet in one task.
+    # Rows that need no id take their own one as key, so that they do not all meet in one task. The
+    # ids are merged, as a list of all customers or invoices can be too large to send to every task.
     return (failures.withColumn("folded", F.when(wanted, folded(F.col("quoted"))).otherwise(F.col("record_id")))
-            .join(spelt, "folded", "left")
+            .join(spelt.hint("merge"), "folded", "left")
             .withColumn("suggested_value", F.when(wanted, F.col("closest")).otherwise(F.col("suggested_value")))
             .select(*WORKLIST_COLUMNS))
 
