@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tallyworks.functions.joins import with_lookup
+from tallyworks.operators import curation
+from tallyworks.operators.exceptions import exception_worklist
+from tallyworks.sources.ledger import RAW_SCHEMAS, read_raw_tables
 
 
 def test_copies_of_a_lookup_count_before_it_is_broadcast(spark, out_dir):
@@ -20,3 +25,13 @@ def test_copies_of_a_lookup_count_before_it_is_broadcast(spark, out_dir):
     finally:
         spark.conf.set(limit, before)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_adjustments_and_known_ids_are_merged(spark, out_dir):
+    """Compressed files look small to the planner, so these joins do not depend on its guess."""
+    for name, schema in RAW_SCHEMAS.items():
+        spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(f"{out_dir}/{name}.parquet")
+    raw = read_raw_tables(spark, out_dir)
+    for table, key in ((curation.curate(raw).reconciliation, "invoice_id"), (exception_worklist(raw), "folded")):
+        joins = re.findall(r"(\w+Join) \[(\w+)#", table._jdf.queryExecution().sparkPlan().toString())
+        assert {kind for kind, on in joins if on == key} == {"SortMergeJoin"}
