@@ -170,41 +170,37 @@ def with_running_totals(df: DataFrame, group_col: str, order_cols: list[str], su
     same ``group_col`` value, in ``order_cols`` order (which must make the order total).
 
     Rows are range-partitioned on (group, order), so a group holding a third of all rows is cut
-    into many partitions like any other range. Running sums run inside each partition; a small
-    prefix over partitions turns them into global running sums, and each group's value at its
-    first row (the minimum, since the sums never decrease) is subtracted.
+    into many partitions like any other range. Running sums run inside each partition and group.
+    Groups that reach over a border, at most one for each border, add what they hold in earlier
+    partitions; this is a small table, so rows are never gathered by group. Rows whose group is null
+    are left out.
     """
     spark = df.sparkSession
     order = [group_col, *order_cols]
     if n_parts is None:
         n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    names = list(sums)
-    base = df
+    base = df.where(F.col(group_col).isNotNull())
     for name, col in sums.items():
         base = base.withColumn(f"_s_{name}", col)
     base = materialize(base)
     # Range bounds come from a sample seeded per execution, so the partition assignment is
     # written once and every use below reads the same one.
     ranged = materialize(base.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id()))
-    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_cnt_in", F.coalesce(F.count(F.lit(1)).over(within), F.lit(0)))
-    for n in names:
-        ranged = ranged.withColumn(f"_in_{n}", F.coalesce(F.sum(f"_s_{n}").over(within), F.lit(0)))
-    totals = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt_t"),
-                                        *[F.sum(f"_s_{n}").alias(f"_t_{n}") for n in names])
-    prior = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: a tiny single-partition window.
-    offsets = totals.select("_pid", F.coalesce(F.sum("_cnt_t").over(prior), F.lit(0)).alias("_cnt_off"),
-                            *[F.coalesce(F.sum(f"_t_{n}").over(prior), F.lit(0)).alias(f"_off_{n}") for n in names])
-    glob = ranged.join(F.broadcast(offsets), "_pid").withColumn("_cnt_g", F.col("_cnt_off") + F.col("_cnt_in"))
-    for n in names:
-        glob = glob.withColumn(f"_g_{n}", F.col(f"_off_{n}") + F.col(f"_in_{n}"))
-    firsts = glob.groupBy(group_col).agg(F.min("_cnt_g").alias("_cnt_first"),
-                                         *[F.min(f"_g_{n}").alias(f"_first_{n}") for n in names])
-    out = glob.join(firsts, group_col).withColumn("rows_before", (F.col("_cnt_g") - F.col("_cnt_first")).cast("long"))
-    for n in names:
-        out = out.withColumn(f"{n}_before", F.col(f"_g_{n}") - F.col(f"_first_{n}"))
-    drop = ["_pid", "_cnt_in", "_cnt_off", "_cnt_g", "_cnt_first"]
-    for n in names:
-        drop += [f"_s_{n}", f"_in_{n}", f"_off_{n}", f"_g_{n}", f"_first_{n}"]
-    return out.drop(*drop)
+    # A group that continues from an earlier partition is the lowest one of its own.
+    cut = ranged.groupBy("_pid").agg(F.min(group_col).alias(group_col)).select(group_col).distinct()
+    held = (ranged.join(F.broadcast(cut), group_col, "left_semi").groupBy("_pid", group_col)
+            .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(f"_s_{n}").alias(f"_t_{n}") for n in sums]))
+    earlier = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = held.select("_pid", group_col, F.sum("_n").over(earlier).alias("_carried"),
+                          *[F.sum(f"_t_{n}").over(earlier).alias(f"_carried_{n}") for n in sums])
+    within = Window.partitionBy("_pid", group_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(value: Column, carried_sum: str) -> Column:
+        return F.coalesce(value, F.lit(0)) + F.coalesce(carried_sum, F.lit(0))
+
+    out = (ranged.withColumn("_n_in", F.count(F.lit(1)).over(within))
+           .withColumns({f"_in_{n}": F.sum(f"_s_{n}").over(within) for n in sums})
+           .join(F.broadcast(carried), ["_pid", group_col], "left")
+           .withColumn("rows_before", before(F.col("_n_in"), "_carried").cast("long"))
+           .withColumns({f"{n}_before": before(F.col(f"_in_{n}"), f"_carried_{n}") for n in sums}))
+    return out.drop("_pid", "_n_in", "_carried", *[f"{part}_{n}" for n in sums for part in ("_s", "_in", "_carried")])

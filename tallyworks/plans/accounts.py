@@ -47,12 +47,10 @@ def customer_account_statement(spark: SparkSession, ledger_dir: str) -> DataFram
     ])
     place = F.when(F.col("entry_type") == "invoice", 0).when(F.col("entry_type") == "adjustment", 1).otherwise(2)
     change = F.coalesce("amount", F.lit(0))
-    # Charges and credits are summed apart, as running totals take only sums that never fall.
     summed = with_running_totals(listed.withColumn("place", place), "customer_id",
-                                 ["entry_date", "place", "document_id", "invoice_id", "amount"],
-                                 {"charged": F.greatest(change, F.lit(0)), "credited": F.greatest(-change, F.lit(0))})
+                                 ["entry_date", "place", "document_id", "invoice_id", "amount"], {"owed": change})
     return summed.select("customer_id", (F.col("rows_before") + 1).alias("entry_no"), "entry_date", "entry_type", "document_id",
-                         "invoice_id", "amount", money(F.col("charged_before") - F.col("credited_before") + change).alias("balance"))
+                         "invoice_id", "amount", money(F.col("owed_before") + change).alias("balance"))
 
 
 def late_posting_history(spark: SparkSession, ledger_dir: str) -> DataFrame:

@@ -84,3 +84,27 @@ def test_running_totals_split_a_hot_group(spark):
     pdf["late_before"] = pdf.groupby("customer_id")["late"].cumsum() - pdf["late"]
     for r in pdf.itertuples():
         assert got[r.invoice_id] == (r.rows_before, r.late_before)
+
+
+def test_running_totals_keep_a_hot_group_in_several_tasks(spark):
+    # Made-up entries whose sums also fall; rows without a customer have no history.
+    rows = [("HOT", i, 5 if i % 3 else -9) for i in range(600)] + [(f"C{i % 7}", i, i % 4 - 2) for i in range(70)] + [(None, 1, 1)]
+    df = spark.createDataFrame(rows, "customer_id string, day int, amount int")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = (with_running_totals(df, "customer_id", ["day"], {"amount": F.col("amount")}, n_parts=6)
+               .withColumn("task", F.spark_partition_id()).collect())
+    finally:
+        spark.conf.set(limit, before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r.task for r in got if r.customer_id == "HOT"}) > 1
+    held: dict[str, list[int]] = {}
+    want = []
+    for customer, day, amount in sorted(row for row in rows if row[0]):
+        earlier = held.setdefault(customer, [])
+        want.append((customer, day, len(earlier), sum(earlier)))
+        earlier.append(amount)
+    assert sorted((r.customer_id, r.day, r.rows_before, r.amount_before) for r in got) == want
