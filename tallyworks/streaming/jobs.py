@@ -80,7 +80,7 @@ def payment_stream_reconciliation(spark: SparkSession, ledger_dir: str, out: str
     raw = read_raw_tables(spark, ledger_dir, ("customers", "invoices", "adjustments"))
     trusted = cur.trusted_invoices(cur.first_invoice_copies(raw["invoices"]), raw["customers"])
     invoices = materialize(
-        trusted.join(cur.adjustment_rollup(raw["adjustments"]), "invoice_id", "left")
+        trusted.join(cur.adjustment_rollup(raw["adjustments"]).hint("merge"), "invoice_id", "left")
         .select("invoice_id", "due_date",
                 money(F.col("invoice_amount") + F.coalesce("adjustment_amount", F.lit(0))).alias("net_amount_due")))
     totals = KeyedTable(spark, f"{base}/payment_totals", ["invoice_id"])

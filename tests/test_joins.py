@@ -10,6 +10,7 @@ from tallyworks.functions.joins import with_lookup
 from tallyworks.operators import curation
 from tallyworks.operators.exceptions import exception_worklist
 from tallyworks.sources.ledger import RAW_SCHEMAS, read_raw_tables
+from tallyworks.streaming import jobs
 
 
 def test_copies_of_a_lookup_count_before_it_is_broadcast(spark, out_dir):
@@ -35,3 +36,19 @@ def test_adjustments_and_known_ids_are_merged(spark, out_dir):
     for table, key in ((curation.curate(raw).reconciliation, "invoice_id"), (exception_worklist(raw), "folded")):
         joins = re.findall(r"(\w+Join) \[(\w+)#", table._jdf.queryExecution().sparkPlan().toString())
         assert {kind for kind, on in joins if on == key} == {"SortMergeJoin"}
+
+
+def test_payment_stream_merges_adjustments_into_its_invoices(spark, out_dir, monkeypatch):
+    """The table of invoices that payments are held against is the first one that the job writes."""
+    for name in ("customers", "invoices", "payments", "adjustments"):
+        fields = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields]
+        spark.range(1).select(*fields).write.parquet(f"{out_dir}/{name}.parquet")
+    written = []
+
+    def keep(table):
+        written.append(table._jdf.queryExecution().sparkPlan().toString())
+        return table
+
+    monkeypatch.setattr(jobs, "materialize", keep)
+    jobs.payment_stream_reconciliation(spark, out_dir, out=f"{out_dir}/state")
+    assert {kind for kind, on in re.findall(r"(\w+Join) \[(\w+)#", written[0]) if on == "invoice_id"} == {"SortMergeJoin"}
