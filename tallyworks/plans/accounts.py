@@ -33,7 +33,8 @@ def customer_account_statement(spark: SparkSession, ledger_dir: str) -> DataFram
     """
     raw = read_raw_tables(spark, ledger_dir, CURATION_TABLES)
     trusted = cur.trusted_invoices(cur.first_invoice_copies(raw["invoices"]), raw["customers"])
-    owners = trusted.select("invoice_id", F.col("customer_id").alias("owner"))
+    # Merged, as Spark guesses the size of adjustments from compressed files and would broadcast them.
+    owners = trusted.select("invoice_id", F.col("customer_id").alias("owner")).hint("merge")
 
     def entries(rows: DataFrame, kind: str, owner: str, document_id: str, day: str, amount: Column) -> DataFrame:
         return rows.select(F.col(owner).alias("customer_id"), F.col(day).alias("entry_date"), F.lit(kind).alias("entry_type"),

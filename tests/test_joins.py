@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.joins import with_lookup
 from tallyworks.operators import curation
 from tallyworks.operators.exceptions import exception_worklist
+from tallyworks.plans import accounts
 from tallyworks.sources.ledger import RAW_SCHEMAS, read_raw_tables
 from tallyworks.streaming import jobs
 
@@ -52,3 +53,18 @@ def test_payment_stream_merges_adjustments_into_its_invoices(spark, out_dir, mon
     monkeypatch.setattr(jobs, "materialize", keep)
     jobs.payment_stream_reconciliation(spark, out_dir, out=f"{out_dir}/state")
     assert {kind for kind, on in re.findall(r"(\w+Join) \[(\w+)#", written[0]) if on == "invoice_id"} == {"SortMergeJoin"}
+
+
+def test_account_statement_merges_entries_with_their_invoices(spark, out_dir, monkeypatch):
+    for name in ("customers", "invoices", "payments", "adjustments"):
+        fields = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields]
+        spark.range(1).select(*fields).write.parquet(f"{out_dir}/{name}.parquet")
+    plans = []
+
+    def keep(entries, *_):
+        plans.append(entries._jdf.queryExecution().sparkPlan().toString())
+        return entries.withColumns({"rows_before": F.lit(0), "owed_before": F.lit(0)})
+
+    monkeypatch.setattr(accounts, "with_running_totals", keep)
+    accounts.customer_account_statement(spark, out_dir)
+    assert {kind for kind, on in re.findall(r"(\w+Join) \[(\w+)#", plans[0]) if on == "invoice_id"} == {"SortMergeJoin"}
