@@ -15,3 +15,17 @@ def test_copied_and_quoted_text_stays_and_boilerplate_goes(spark):
     rows += [(i, None, f"<div>{article} {i}</div>") for i in (20, 21, 22)] + [(i, f"http://b.example/{i}", f"<div>{article}</div>") for i in (30, 31)]
     got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == bodies | {i: f"{article} {i}" for i in (20, 21, 22)} | {30: article, 31: article}
+
+
+def test_lines_repeated_inside_articles_go_and_articles_stay(spark):
+    # Made-up pages: a line of eight words stands somewhere in most articles of a host, without markup of its own.
+    line = "read more stories like this every single morning"
+    own = {i: [" ".join(f"p{i}w{k}x{part}" for k in range(5 + i)) for part in range(2)] for i in range(12)}
+    page = lambda host, i, parts: (i, f"http://{host}.example/{i}", f"<article>{''.join(f'<p>{part}</p>' for part in parts)}</article>")
+    rows = [page("a", i, [first, line, second] if i % 4 else [first, second]) for i, (first, second) in own.items()]
+    # Near copies and small hosts give no proof that shared words are boilerplate.
+    story = " ".join(f"s{k}" for k in range(60))
+    rows += [page("b", 100 + i, [story, f"copy {i}"]) for i in range(12)] + [page("c", 200 + i, [*own[i], line]) for i in range(3)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == ({i: "\n".join(parts) for i, parts in own.items()} | {100 + i: f"{story}\ncopy {i}" for i in range(12)}
+                   | {200 + i: "\n".join([*own[i], line]) for i in range(3)})
