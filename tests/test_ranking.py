@@ -108,3 +108,20 @@ def test_running_totals_keep_a_hot_group_in_several_tasks(spark):
         want.append((customer, day, len(earlier), sum(earlier)))
         earlier.append(amount)
     assert sorted((r.customer_id, r.day, r.rows_before, r.amount_before) for r in got) == want
+
+
+def test_rows_of_a_frequent_value_stay_spread(spark):
+    # Made-up values: half of the rows hold the same one.
+    df = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, 0.0).otherwise(F.col("id").cast("double")).alias("v"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        for key, value in zip(before, ("-1", "false")):
+            spark.conf.set(key, value)
+        ranked = with_average_percent_rank(df, "v", "pct")
+        sizes = [r[0] for r in ranked.where("v = 0").groupBy(F.spark_partition_id()).count().select("count").collect()]
+        assert sum(sizes) == 2000 and max(sizes) < 1000
+        assert ranked.where("v = 0").select("pct").distinct().collect() == [(2001 / 2 / 4000,)]
+        assert ranked.where("v = 3999").first().pct == 1.0
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
