@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import TOLERANCE, money
+from tallyworks.session import materialize
 
 CLOSED = "CLOSED"
 #: Buckets by the days past due at which they begin; the first one holds all invoices not yet due.
@@ -67,7 +68,8 @@ def running_month_ends(changes: DataFrame, keys: list[str], sums: list[str], inv
     span = invoices.agg(F.trunc(F.min("invoice_date"), "month").alias("a"), F.trunc(F.max("invoice_date"), "month").alias("b"))
     months = span.where("a is not null").select(
         F.explode(F.expr("transform(sequence(a, b, interval 1 month), m -> last_day(m))")).alias("month_end"))
-    monthly = changes.groupBy("month_end", *keys).agg(*[F.sum(name).alias(name) for name in sums])
+    # The grid and the sums both read these few rows, which take the whole ledger to compute.
+    monthly = materialize(changes.groupBy("month_end", *keys).agg(*[F.sum(name).alias(name) for name in sums]))
     grid = months.crossJoin(F.broadcast(monthly.select(*keys).distinct()))
     so_far = Window.partitionBy(*keys).orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
     return grid.join(monthly, ["month_end", *keys], "left").select(
